@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import bronze, dashboard, gold, silver
+from .plans import analytics, bronze, dashboard, feed_reports, gold, lookup_reports, silver
 from .plans.star import Star, build_star
 from .sources import feed
 
@@ -128,3 +128,169 @@ def ranking_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def distributor_options(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.distributor_options(star(spark, folder).ranking)
+
+
+# Feed reports ------------------------------------------------------------------
+
+
+def _files_records(spark: SparkSession, folder: str):
+    return feed.landed_files(spark, folder), feed.revenue_records(spark, folder)
+
+
+def latest_file_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.latest_file_versions(*_files_records(spark, folder))
+
+
+def feed_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.feed_quality_by_file(*_files_records(spark, folder))
+
+
+def conflicting_revenue_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.conflicting_revenue_ids(*_files_records(spark, folder))
+
+
+def duplicate_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.duplicate_feed_rows(feed.revenue_records(spark, folder))
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.late_records(*_files_records(spark, folder))
+
+
+def distributor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.distributor_name_variants(*_files_records(spark, folder))
+
+
+def title_spelling_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_reports.title_spelling_fanout(load_revenue_files(spark, folder))
+
+
+def revenue_without_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return feed_reports.revenue_without_metadata(s.silver_revenue, s.silver_movies)
+
+
+# Lookup reports ----------------------------------------------------------------
+
+
+def lookup_run_timing(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup_reports.lookup_run_timing(feed.lookup_log(spark, folder))
+
+
+def late_resolved_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup_reports.late_resolved_titles(feed.lookup_log(spark, folder))
+
+
+def movie_id_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup_reports.movie_id_aliases(star(spark, folder).silver_movies)
+
+
+# Gold analytics ----------------------------------------------------------------
+
+
+def _gold(spark: SparkSession, folder: str):
+    s = star(spark, folder)
+    return s.fact_daily_revenue, s.dim_date, s.dim_movie
+
+
+def _days(spark: SparkSession, folder: str):
+    fact, dim_date, dim_movie = _gold(spark, folder)
+    return analytics.movie_days(fact, dim_movie, dim_date), analytics.movie_titles(dim_movie)
+
+
+def daily_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
+    fact, dim_date, _ = _gold(spark, folder)
+    return analytics.daily_revenue_totals(fact, dim_date)
+
+
+def weekly_revenue_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_revenue_by_distributor(*_gold(spark, folder))
+
+
+def monthly_revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_revenue_by_genre(*_gold(spark, folder))
+
+
+def running_total_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.running_total_per_movie(_days(spark, folder)[0])
+
+
+def opening_days_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.opening_days_revenue(*_days(spark, folder))
+
+
+def day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.day_over_day_change(_days(spark, folder)[0])
+
+
+def moving_average_7day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.moving_average_7day(_days(spark, folder)[0])
+
+
+def revenue_per_theater(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, dim_movie = _gold(spark, folder)
+    return analytics.revenue_per_theater(fact, dim_movie)
+
+
+def distributor_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distributor_market_share(*_gold(spark, folder))
+
+
+def top_movie_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_movie_per_day(*_days(spark, folder))
+
+
+def top_n_per_distributor(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_n_per_distributor(star(spark, folder).ranking)
+
+
+def rating_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_band_revenue(star(spark, folder).ranking)
+
+
+def release_to_first_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.release_to_first_revenue(*_gold(spark, folder))
+
+
+def ratings_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.ratings_pivot(star(spark, folder).silver_ratings)
+
+
+def rating_source_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_source_summary(star(spark, folder).silver_ratings)
+
+
+def box_office_vs_feed(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, dim_movie = _gold(spark, folder)
+    return analytics.box_office_vs_feed(fact, dim_movie)
+
+
+def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
+    fact, dim_date, _ = _gold(spark, folder)
+    return analytics.weekday_profile(fact, dim_date)
+
+
+def distributor_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, dim_movie = _gold(spark, folder)
+    return analytics.distributor_year_rollup(fact, dim_movie)
+
+
+def revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, dim_movie = _gold(spark, folder)
+    return analytics.revenue_quantiles(fact, dim_movie)
+
+
+def revenue_date_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.revenue_date_gaps(_days(spark, folder)[0])
+
+
+def movie_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.movie_run_summary(_days(spark, folder)[0])
+
+
+def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_anomalies(_days(spark, folder)[0])
+
+
+def decay_rate_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.decay_rate_per_movie(_days(spark, folder)[0])
