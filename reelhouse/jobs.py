@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import analytics, bronze, dashboard, feed_reports, gold, lookup_reports, silver
+from . import refresh
 from .plans.star import Star, build_star
+from .session import scratch_folder
+from .warehouse import Warehouse
 from .sources import feed
 
 
@@ -294,3 +297,36 @@ def daily_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def decay_rate_per_movie(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.decay_rate_per_movie(_days(spark, folder)[0])
+
+
+# Persisted refreshes -----------------------------------------------------------
+
+
+def _inputs(spark: SparkSession, folder: str):
+    return (
+        feed.landed_files(spark, folder),
+        feed.revenue_records(spark, folder),
+        feed.lookup_log(spark, folder),
+    )
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    """One refresh from empty tables in a new warehouse folder under the checkpoint root;
+    row counts of every layer table afterwards."""
+    wh = Warehouse(spark, scratch_folder(spark, "refresh-all"))
+    return refresh.refresh_all(spark, wh, *_inputs(spark, folder), loaded_at=replay_time(spark, folder))
+
+
+def refresh_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly schedule replayed run by run in a new warehouse folder."""
+    wh = Warehouse(spark, scratch_folder(spark, "refresh-per-run"))
+    return refresh.refresh_per_run(spark, wh, *_inputs(spark, folder), feed.refresh_runs(spark, folder))
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """The schedule replayed with every stopped run resumed at once; final row counts."""
+    wh = Warehouse(spark, scratch_folder(spark, "resume-after-stop"))
+    refresh.refresh_per_run(
+        spark, wh, *_inputs(spark, folder), feed.refresh_runs(spark, folder), resume_stopped=True
+    )
+    return refresh.counts_frame(spark, refresh.table_counts(wh))

@@ -31,21 +31,17 @@ def insert_missing(src: DataFrame, tgt: DataFrame | None, keys: list[str]) -> Da
 
 def assign_surrogate_keys(
     new_rows: DataFrame,
-    tgt: DataFrame | None,
+    start: int,
     key: str,
     order: list[Column | str],
 ) -> DataFrame:
-    """Number ``new_rows`` after the largest key already in ``tgt``, from 1, step 1.
+    """Number ``new_rows`` after ``start`` (the largest key already in the target), step 1.
 
     Existing keys never change. The order makes the numbering reproducible; rows that tie
     on every order column are identical in content, so any assignment among them gives
     the same table. The numbering window spans the new dimension rows only (one row per
     new movie), never facts.
     """
-    start = 0
-    if tgt is not None:
-        # One scalar aggregate over the key column; only that number reaches the driver.
-        start = tgt.agg(F.max(key)).first()[0] or 0
     return new_rows.withColumn(
         key, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("bigint")
     )

@@ -36,13 +36,18 @@ def distributor_per_title(revenue: DataFrame) -> DataFrame:
 
 
 def dim_movie(
-    movies: DataFrame, revenue: DataFrame, tgt: DataFrame | None = None, loaded_at=None
+    movies: DataFrame,
+    revenue: DataFrame,
+    tgt: DataFrame | None = None,
+    loaded_at=None,
+    max_key: int | None = None,
 ) -> DataFrame:
     """New movie dimension rows: every silver movie with an imdb_id not yet present, its
     title key's distributor and a new surrogate key above all existing ones.
 
     A movie's distributor is frozen at first load because known imdb_ids are never
-    re-inserted.
+    re-inserted. ``max_key`` is the largest key in the target; when not given it is read
+    from ``tgt`` with one scalar aggregate.
     """
     dist = distributor_per_title(revenue).select("title_jk", "distributor")
     rows = (
@@ -52,8 +57,10 @@ def dim_movie(
     )
     new_rows = insert_missing(rows, tgt, ["imdb_id"])
     order = ["imdb_id", "title", "distributor", *MOVIE_COPY_COLUMNS[2:]]
+    if max_key is None:
+        max_key = (tgt.agg(F.max("movie_key")).first()[0] or 0) if tgt is not None else 0
     keyed = assign_surrogate_keys(
-        new_rows, tgt, "movie_key", [F.col(c).asc_nulls_last() for c in order]
+        new_rows, max_key, "movie_key", [F.col(c).asc_nulls_last() for c in order]
     )
     stamp = _stamp(loaded_at)
     return keyed.select(

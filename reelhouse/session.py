@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,12 +27,18 @@ def local_session(cores: int | str = "*", app: str = "reelhouse") -> SparkSessio
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Raises when the session has none: writing scratch tables to a machine-local folder
-    would lose them with the executor.
+    A local-mode session without one (a developer machine or a test) gets a new
+    temporary folder; on a cluster the setting is required, because a machine-local
+    folder would be lost with its executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="reelhouse-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root
 
 
