@@ -204,3 +204,35 @@ def pending_titles(bronze_revenue: DataFrame, stored: DataFrame) -> DataFrame:
     return titles.join(
         answered, titles["title_key"] == answered["__answered_key"], "left_anti"
     ).select("title", "title_key", "records")
+
+
+def load_landing_area(
+    spark, root: str, ledger: DataFrame | None = None, multi_line: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Typed bronze rows of every CSV version under ``root`` the ledger lacks, and the
+    ledger rows (path, size, modification time) of those versions.
+
+    The new versions are listed once and fixed before the scan, so the rows and the
+    ledger rows describe the same files; rows read from a file rewritten after the
+    listing are left for the next run, which sees it as a new version.
+    """
+    from ..sources import landing
+
+    listed = landing.new_versions(landing.list_versions(spark, root), ledger)
+    versions = [tuple(r) for r in listed.collect()]
+    ledger_rows = spark.createDataFrame(versions, schemas.LEDGER)
+    raw = landing.scan_csv(spark, [v[0] for v in versions], multi_line)
+    expected = ledger_rows.select(
+        F.col("size_bytes").alias("__size"),
+        F.col("modified_at").alias("__mtime"),
+        landing.normalized_path(F.col("path")).alias("__path"),
+    )
+    raw = raw.join(
+        F.broadcast(expected),
+        (landing.normalized_path(F.col("source_file")) == F.col("__path"))
+        & (F.col("size_bytes") == F.col("__size"))
+        & (F.col("modified_at") == F.col("__mtime")),
+        "left_semi",
+    )
+    typed = typed_feed_columns(raw).withColumn("reason", rejection_reason())
+    return bronze_rows(typed), ledger_rows

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
+from .operators import lookup
 from .plans import bronze, gold, silver
 from .warehouse import STAGES, Warehouse
 
@@ -58,6 +59,52 @@ def _gold(wh: Warehouse, batch: str, loaded_at) -> None:
     wh.write("fact_daily_revenue", fact, batch)
 
 
+def _load_landing(wh: Warehouse, batch: str, root: str) -> None:
+    rows, ledger_rows = bronze.load_landing_area(wh.spark, root, wh.read("ledger"))
+    wh.write("bronze_revenue", rows, batch)
+    wh.write("ledger", ledger_rows, batch)
+
+
+def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int) -> None:
+    """Ask about pending titles, write every answer once, then store hits from that copy."""
+    pending = bronze.pending_titles(
+        wh.read_or_empty("bronze_revenue"), wh.read_or_empty("bronze_metadata")
+    ).select("title")
+    first_id = wh.count("lookup_log") + 1
+    wh.write("lookup_log", lookup.with_run(lookup.lookup_titles(pending, fetch, workers), run_id, first_id), batch)
+    answers = wh.read("lookup_log", pending=[batch])
+    run_answers = answers.filter(F.col("run_id") == F.lit(run_id)) if answers is not None else None
+    hits = bronze.store_lookup_hits(run_answers, wh.read("bronze_metadata")) if run_answers is not None else None
+    wh.write("bronze_metadata", hits if hits is not None else wh.read_or_empty("bronze_metadata").limit(0), batch)
+
+
+def refresh_landing(
+    wh: Warehouse, root: str, fetch, loaded_at, workers: int = 4, run_id: int | None = None,
+    stop_after: str | None = None,
+) -> list[str]:
+    """One refresh from the CSV landing area under ``root``, asking the metadata service
+    about pending titles through ``fetch``; then silver and gold."""
+    batch = next_batch_id(wh)
+    run = run_id if run_id is not None else int(batch)
+    ran = []
+    for stage in STAGES:
+        b = wh.next_batch_for(batch, stage)
+        if stage == "load":
+            _load_landing(wh, b, root)
+        elif stage == "lookup":
+            _lookup_live(wh, b, fetch, workers, run)
+        elif stage == "silver":
+            _silver(wh, b, loaded_at)
+        else:
+            _gold(wh, b, loaded_at)
+        wh.mark_stage(b, stage)
+        ran.append(stage)
+        if stage == stop_after:
+            break
+    publish_views(wh)
+    return ran
+
+
 def refresh(
     wh: Warehouse,
     files: DataFrame,

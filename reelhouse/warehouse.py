@@ -28,12 +28,12 @@ STAGES = ["load", "lookup", "silver", "gold"]
 # Tables written by each stage, in write order.
 STAGE_TABLES = {
     "load": ["bronze_revenue", "ledger"],
-    "lookup": ["bronze_metadata"],
+    "lookup": ["lookup_log", "bronze_metadata"],
     "silver": ["silver_revenue", "silver_movies", "silver_ratings"],
     "gold": ["dim_movie", "dim_date", "fact_daily_revenue"],
 }
 TABLE_STAGE = {t: s for s, ts in STAGE_TABLES.items() for t in ts}
-TABLE_SCHEMAS = {**schemas.TABLES, "ledger": schemas.LEDGER}
+TABLE_SCHEMAS = {**schemas.TABLES, "ledger": schemas.LEDGER, "lookup_log": schemas.LOOKUP_LOG}
 
 
 class Warehouse:
