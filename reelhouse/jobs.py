@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analytics, bronze, dashboard, feed_reports, gold, lookup_reports, silver
+from .plans import (
+    analytics,
+    approx,
+    bronze,
+    corrected,
+    dashboard,
+    feed_reports,
+    gold,
+    lookup_reports,
+    silver,
+    titles,
+)
 from . import refresh
 from .plans.star import Star, build_star
 from .session import scratch_folder
@@ -330,3 +341,39 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         spark, wh, *_inputs(spark, folder), feed.refresh_runs(spark, folder), resume_stopped=True
     )
     return refresh.counts_frame(spark, refresh.table_counts(wh))
+
+
+# Titles, corrections and approximate summaries ---------------------------------
+
+
+def title_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return titles.title_alias_groups(s.bronze_revenue, s.silver_movies)
+
+
+def fuzzy_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return titles.fuzzy_title_clusters(load_revenue_files(spark, folder))
+
+
+def corrected_movie_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    files, records = _files_records(spark, folder)
+    return corrected.corrected_movie_revenue(
+        bronze.accepted_with_versions(files, records), star(spark, folder).silver_movies
+    )
+
+
+def approx_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_titles(star(spark, folder).silver_revenue)
+
+
+def approx_daily_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, dim_movie = _gold(spark, folder)
+    return approx.approx_revenue_quantiles(fact, dim_movie)
+
+
+def heavy_hitter_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitter_titles(load_revenue_files(spark, folder))
+
+
+def sample_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sample_feed_records(load_revenue_files(spark, folder))

@@ -30,25 +30,33 @@ QUOTA_PHRASES = ("limit", "too many requests")
 Fetch = Callable[[dict], tuple]
 
 
-def outcome_of(status, body) -> str:
-    """Outcome of one answer, with the same rules as the Spark-side classification."""
-    if status in STOP_STATUSES:
-        return "stopped"
-    if status is None or body is None:
-        return "error"
-    try:
-        answer = json.loads(body)
-    except ValueError:
-        return "error"
-    if not isinstance(answer, dict):
-        return "error"
-    if answer.get("Response") == "True":
-        return "hit"
-    error = answer.get("Error")
-    text = str(error if error is not None else "Unknown error").lower()
-    if any(p in text for p in QUOTA_PHRASES):
-        return "quota"
-    return "skipped"
+def _outcome_rules():
+    """Built inside a function so the rules ship to executors by value."""
+
+    def outcome_of(status, body) -> str:
+        """Outcome of one answer, with the same rules as the Spark-side classification."""
+        if status in STOP_STATUSES:
+            return "stopped"
+        if status is None or body is None:
+            return "error"
+        try:
+            answer = json.loads(body)
+        except ValueError:
+            return "error"
+        if not isinstance(answer, dict):
+            return "error"
+        if answer.get("Response") == "True":
+            return "hit"
+        error = answer.get("Error")
+        text = str(error if error is not None else "Unknown error").lower()
+        if any(p in text for p in QUOTA_PHRASES):
+            return "quota"
+        return "skipped"
+
+    return outcome_of
+
+
+outcome_of = _outcome_rules()
 
 
 def _ask_partition(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -352,3 +352,20 @@ FROM (
 )
 WHERE points >= 5 AND sxx > 0
 """
+
+CORRECTED_MOVIE_REVENUE_SQL = STAR_CTES + """,
+ok AS (SELECT * FROM accepted WHERE date IS NOT NULL AND title IS NOT NULL AND revenue IS NOT NULL),
+latest AS (
+  SELECT id, date, title, revenue FROM ok WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, file_id DESC, revenue DESC) = 1
+  UNION ALL
+  SELECT id, date, title, revenue FROM ok WHERE id IS NULL
+),
+key_movie AS (
+  SELECT title_jk, min(imdb_id) AS imdb_id FROM silver_movies WHERE imdb_id IS NOT NULL GROUP BY title_jk
+)
+SELECT k.imdb_id, CAST(sum(l.revenue) AS DECIMAL(28,0)) AS total_revenue,
+  CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT l.date) AS BIGINT) AS days
+FROM latest l JOIN key_movie k ON upper(trim(l.title, ' ')) = k.title_jk
+GROUP BY k.imdb_id
+"""
