@@ -9,6 +9,8 @@ those tables to the same plan functions instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,44 @@ def replay_time(spark: SparkSession, folder: str):
     return feed.landed_files(spark, folder).agg(F.max("modified_at")).first()[0]
 
 
+def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Path, size and modification time of every recorded input file under ``folder``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in feed.INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            for st in fs.listStatus(path):
+                out.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+# Warehouses already built in this application, by input folder and fingerprint.
+_BUILT: dict[tuple, str] = {}
+
+
 def star(spark: SparkSession, folder: str) -> Star:
-    """All layer tables of one refresh over every recorded input, as lazy plans."""
+    """All layer tables of one refresh over every recorded input into empty tables.
+
+    The refresh is run once per application and set of input files, into a warehouse
+    folder under the checkpoint root; later calls read the written tables, so reports
+    never re-derive bronze and silver inside their own plans.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), input_fingerprint(spark, folder))
+    root = _BUILT.get(key)
+    if root is None or not Warehouse(spark, root).batches():
+        root = scratch_folder(spark, "star")
+        wh = Warehouse(spark, root)
+        refresh.refresh(wh, *_inputs(spark, folder), batch="000001", loaded_at=replay_time(spark, folder))
+        _BUILT[key] = root
+    wh = Warehouse(spark, root)
+    return Star(*(wh.read_or_empty(t) for t in Star.__dataclass_fields__))
+
+
+def star_plan(spark: SparkSession, folder: str) -> Star:
+    """The same tables as one lazy plan over the inputs, without storage."""
     return build_star(
         feed.landed_files(spark, folder),
         feed.revenue_records(spark, folder),
