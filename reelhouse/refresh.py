@@ -17,22 +17,32 @@ from pyspark.sql import functions as F
 
 from . import schemas
 from .operators import lookup
+from .operators.merge import insert_missing
 from .plans import bronze, gold, silver
+from .session import checkpoint_root
 from .warehouse import STAGES, Warehouse
 
 REPORTED_TABLES = list(schemas.TABLES)
 
 
-def _load(wh: Warehouse, batch: str, files: DataFrame, records: DataFrame, cutoff) -> None:
+def _load(wh: Warehouse, batch: str, files: DataFrame, records: DataFrame, cutoff, typed=None) -> None:
+    """Load versions the ledger lacks; ``typed`` optionally holds every record already
+    typed (typing is per record, so a replay types the feed once)."""
     ledger = wh.read("ledger")
     pending = bronze.versions_to_load(files, ledger, cutoff)
-    wh.write("bronze_revenue", bronze.bronze_rows(bronze.typed_records(pending, records)), batch)
+    if typed is None:
+        rows = bronze.bronze_rows(bronze.typed_records(pending, records))
+    else:
+        rows = bronze.bronze_rows(typed.join(pending.select("file_id"), "file_id", "left_semi"))
+    wh.write("bronze_revenue", rows, batch)
     wh.write("ledger", pending.select(*bronze.LEDGER_KEYS), batch)
 
 
-def _lookup(wh: Warehouse, batch: str, log: DataFrame) -> None:
+def _lookup(wh: Warehouse, batch: str, log: DataFrame, hits=None) -> None:
+    """Store kept hits of ``log``; ``hits`` optionally holds them precomputed."""
     stored = wh.read("bronze_metadata")
-    wh.write("bronze_metadata", bronze.store_lookup_hits(log, stored), batch)
+    new = bronze.store_lookup_hits(log, stored) if hits is None else insert_missing(hits, stored, ["request_id"])
+    wh.write("bronze_metadata", new, batch)
 
 
 def _silver(wh: Warehouse, batch: str, loaded_at) -> None:
@@ -114,6 +124,8 @@ def refresh(
     loaded_at,
     cutoff=None,
     stop_after: str | None = None,
+    typed: DataFrame | None = None,
+    hits: DataFrame | None = None,
 ) -> list[str]:
     """One refresh pass into the warehouse; returns the stages it ran.
 
@@ -126,9 +138,9 @@ def refresh(
     for stage in STAGES:
         b = wh.next_batch_for(batch, stage)
         if stage == "load":
-            _load(wh, b, files, records, cutoff)
+            _load(wh, b, files, records, cutoff, typed)
         elif stage == "lookup":
-            _lookup(wh, b, log)
+            _lookup(wh, b, log, hits)
         elif stage == "silver":
             _silver(wh, b, loaded_at)
         else:
@@ -195,14 +207,38 @@ def refresh_per_run(
 
     Returns (run_id, table_name, row_count) after every run.
     """
+    # A replay writes one small batch folder per run and table; past 32 folders Spark
+    # would start a distributed listing job for every read, so the replay lists on the
+    # driver (restored afterwards).
+    listing_key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    previous = spark.conf.get(listing_key, None)
+    spark.conf.set(listing_key, "100000")
+    try:
+        return _replay(spark, wh, files, records, log, runs, resume_stopped)
+    finally:
+        if previous is None:
+            spark.conf.unset(listing_key)
+        else:
+            spark.conf.set(listing_key, previous)
+
+
+def _replay(spark, wh, files, records, log, runs, resume_stopped) -> DataFrame:
+    # Typing a record and classifying an answer (with its run's stop rule) do not depend
+    # on the run that meets them, so the replay does both once and checkpoints them; each
+    # run then selects its versions and its answers.
+    checkpoint_root(spark)
+    typed = bronze.typed_records(files, records).checkpoint()
+    kept_hits = bronze.store_lookup_hits(log).checkpoint()
     out = []
     for run_id, started_at, stopped_after in _schedule(runs):
         batch = f"{run_id:06d}"
         run_log = log.filter(F.col("run_id") == F.lit(run_id))
+        run_hits = kept_hits.filter(F.col("run_id") == F.lit(run_id))
         stop = STOP_POINTS.get(stopped_after) if stopped_after else None
-        refresh(wh, files, records, run_log, batch, started_at, cutoff=started_at, stop_after=stop)
+        args = dict(cutoff=started_at, typed=typed, hits=run_hits)
+        refresh(wh, files, records, run_log, batch, started_at, stop_after=stop, **args)
         if resume_stopped and stop is not None:
-            refresh(wh, files, records, run_log, batch, started_at, cutoff=started_at)
+            refresh(wh, files, records, run_log, batch, started_at, **args)
         if stop is None or resume_stopped:
             publish_views(wh)
         out.extend((run_id, t, n) for t, n in table_counts(wh))
