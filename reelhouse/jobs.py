@@ -21,8 +21,10 @@ from .plans import (
     corrected,
     dashboard,
     feed_reports,
+    forecast,
     gold,
     lookup_reports,
+    matching,
     silver,
     titles,
 )
@@ -415,3 +417,12 @@ def heavy_hitter_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     return approx.sample_feed_records(load_revenue_files(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.revenue_forecast(_days(spark, folder)[0])
+
+
+def title_match_model(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return matching.title_match_model(s.bronze_revenue, s.silver_movies)
