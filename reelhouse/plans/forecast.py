@@ -23,7 +23,8 @@ def revenue_forecast(days: DataFrame, as_of=None, horizon: int = HORIZON_DAYS) -
     history = days.filter(F.col("day_revenue") > 0)
     if as_of is not None:
         history = history.filter(F.col("full_date") <= F.lit(as_of))
-    end = history.agg(F.max("full_date").alias("as_of"))
+    # The forecast origin: one date, read as a scalar.
+    origin = as_of if as_of is not None else history.agg(F.max("full_date")).first()[0]
     first = F.min("full_date").over(Window.partitionBy("imdb_id"))
     pts = history.select(
         "imdb_id", "full_date",
@@ -48,12 +49,11 @@ def revenue_forecast(days: DataFrame, as_of=None, horizon: int = HORIZON_DAYS) -
     )
     # One row per weekday: bounded at seven rows, so broadcasting it is safe.
     weekday = F.broadcast(resid.groupBy("weekday").agg(F.avg("r").alias("effect")))
-    running = fit.join(F.broadcast(end), F.datediff(F.col("as_of"), F.col("last_date")) < 7)
+    running = fit.filter(F.datediff(F.lit(origin), F.col("last_date")) < 7)
     steps = running.select(
         "imdb_id", "a", "b", "first_date",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
-        "as_of",
-    ).withColumn("forecast_date", F.date_add("as_of", F.col("horizon")))
+    ).withColumn("forecast_date", F.date_add(F.lit(origin), F.col("horizon")))
     out = steps.join(weekday, (F.dayofweek("forecast_date") - 1) == F.col("weekday"), "left")
     x = F.datediff("forecast_date", "first_date").cast("double")
     log_rev = F.col("a") + F.col("b") * x + F.coalesce(F.col("effect"), F.lit(0.0))
