@@ -426,3 +426,8 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def title_match_model(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
     return matching.title_match_model(s.bronze_revenue, s.silver_movies)
+
+
+def distributor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _, dim_movie = _gold(spark, folder)
+    return analytics.distributor_leaderboard(fact, dim_movie)

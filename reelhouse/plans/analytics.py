@@ -392,3 +392,21 @@ def decay_rate_per_movie(days: DataFrame, min_points: int = 5) -> DataFrame:
         F.when(b < 0, F.lit(math.log(2)) / (-b)).alias("half_life_days"),
         F.when(F.col("syy") > 0, F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"),
     )
+
+
+def distributor_leaderboard(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
+    """Distributors ranked by the revenue gold carries for them: movies, facts, total,
+    share of all revenue and rank (ties share a rank). NULL distributors form one row.
+    The rank window runs over one row per distributor."""
+    f = facts_with_movies(fact, dim_movie, ["distributor", "imdb_id"])
+    per = f.groupBy("distributor").agg(
+        F.count_distinct("imdb_id").alias("movies"),
+        F.count("*").alias("facts"),
+        F.sum("revenue").cast("decimal(38,0)").alias("total_revenue"),
+    )
+    everything = F.sum("total_revenue").over(Window.partitionBy())
+    return per.select(
+        F.rank().over(Window.orderBy(F.col("total_revenue").desc())).cast("bigint").alias("place"),
+        "distributor", "movies", "facts", "total_revenue",
+        F.when(everything != 0, F.col("total_revenue").cast("double") / everything.cast("double")).alias("share"),
+    )

@@ -369,3 +369,15 @@ SELECT k.imdb_id, CAST(sum(l.revenue) AS DECIMAL(28,0)) AS total_revenue,
 FROM latest l JOIN key_movie k ON upper(trim(l.title, ' ')) = k.title_jk
 GROUP BY k.imdb_id
 """
+
+DISTRIBUTOR_LEADERBOARD_SQL = GOLD_CTES + """
+SELECT CAST(rank() OVER (ORDER BY total_revenue DESC) AS BIGINT) AS place, distributor, movies,
+  facts, total_revenue,
+  CASE WHEN sum(total_revenue) OVER () <> 0
+       THEN CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) END AS share
+FROM (
+  SELECT distributor, CAST(count(DISTINCT imdb_id) AS BIGINT) AS movies,
+    CAST(count(*) AS BIGINT) AS facts, CAST(sum(revenue) AS DECIMAL(38,0)) AS total_revenue
+  FROM fm GROUP BY distributor
+)
+"""

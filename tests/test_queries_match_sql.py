@@ -31,7 +31,8 @@ REPORTS = [
     "top_movie_per_day", "top_n_per_distributor", "rating_band_revenue",
     "release_to_first_revenue", "ratings_pivot", "rating_source_summary", "box_office_vs_feed",
     "weekday_profile", "distributor_year_rollup", "revenue_quantiles", "revenue_date_gaps",
-    "movie_run_summary", "daily_revenue_anomalies", "decay_rate_per_movie",
+    "movie_run_summary", "daily_revenue_anomalies", "decay_rate_per_movie", "corrected_movie_revenue",
+    "distributor_leaderboard",
 ]
 
 
