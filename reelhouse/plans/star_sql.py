@@ -283,3 +283,14 @@ FROM ranking
 DISTRIBUTOR_OPTIONS_SQL = STAR_CTES + """
 SELECT DISTINCT distributor FROM ranking WHERE distributor IS NOT NULL ORDER BY distributor
 """
+
+REFRESH_ALL_SQL = STAR_CTES + """
+SELECT 'bronze_revenue' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_revenue
+UNION ALL SELECT 'bronze_metadata', count(*) FROM bronze_metadata
+UNION ALL SELECT 'silver_revenue', count(*) FROM silver_revenue
+UNION ALL SELECT 'silver_movies', count(*) FROM silver_movies
+UNION ALL SELECT 'silver_ratings', count(*) FROM silver_ratings
+UNION ALL SELECT 'dim_movie', count(*) FROM dim_movie
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_daily_revenue', count(*) FROM fact
+"""

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs, refresh
+from reelhouse.plans import star_sql
 from reelhouse.sources import feed
 from reelhouse.warehouse import Warehouse
 
+from .compare import assert_same_rows
+
 
 def inputs(spark, folder):
     return feed.landed_files(spark, folder), feed.revenue_records(spark, folder), feed.lookup_log(spark, folder)
@@ -29,6 +32,10 @@ def test_refresh_equals_one_pass(spark, odd):
     assert counts == one_pass_counts(spark, odd)
 
 
+def test_refresh_counts_match_sql(spark, small):
+    assert_same_rows(jobs.refresh_all(spark, small), small, star_sql.REFRESH_ALL_SQL)
+
+
 def test_second_refresh_only_repeats_null_keys(spark, odd):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     at = jobs.replay_time(spark, odd)
