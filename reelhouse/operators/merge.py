@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,9 +39,9 @@ def assign_surrogate_keys(
 
     Existing keys never change. The order makes the numbering reproducible; rows that tie
     on every order column are identical in content, so any assignment among them gives
-    the same table. The numbering window spans the new dimension rows only (one row per
-    new movie), never facts.
+    the same table. Numbering is range-partitioned (``ordering.number_rows``), so no
+    single task sorts all new rows.
     """
-    return new_rows.withColumn(
-        key, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("bigint")
-    )
+    from .ordering import number_rows
+
+    return number_rows(new_rows, order, key, start)

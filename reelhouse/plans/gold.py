@@ -6,12 +6,13 @@ movie arrives late is back-filled by the next run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.dates import calendar_attributes
 from ..operators.merge import assign_surrogate_keys, insert_missing
+from ..operators.ordering import rank_by
 
 MOVIE_COPY_COLUMNS = [
     "imdb_id", "title", "release_year", "rated", "released_date", "runtime", "genre",
@@ -143,12 +144,8 @@ def movie_ranking(fact: DataFrame, movies: DataFrame) -> DataFrame:
     """The ranking view: rank = 1 + number of groups with a larger total (ties share a
     rank and leave a gap), ordered by rank then the six attributes, NULLs last.
 
-    The rank window runs over one row per attribute group (a dimension-sized input),
-    never over facts.
+    The rank is computed over the distinct totals, range-partitioned, never in one task.
     """
     stats = movie_stats(fact, movies)
-    ranked = stats.withColumn(
-        "revenue_rank",
-        F.rank().over(Window.orderBy(F.col("total_revenue").desc())).cast("bigint"),
-    )
+    ranked = rank_by(stats, "total_revenue", "revenue_rank")
     return ranked.select(*schemas.RANKING.fieldNames()).orderBy(*rank_order())
