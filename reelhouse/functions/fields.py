@@ -7,7 +7,7 @@ Every parse uses a ``try_`` form so ANSI mode never aborts a job on dirty data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import null_tokens
@@ -28,12 +28,10 @@ def parse_plain_decimal(c: Column, precision: int) -> Column:
     return F.when(c.rlike(PLAIN_DECIMAL_SHAPE), c.try_cast(f"decimal({precision},0)"))
 
 
-def typed_feed_columns(df) -> "object":
-    """Add raw (null-token cleaned) and typed versions of the six feed fields.
-
-    Adds ``_raw_<f>`` and ``_typed_<f>`` for date, revenue and theaters, and cleans id,
-    title and distributor in place of the raw text.
-    """
+def typed_feed_columns(df: DataFrame) -> DataFrame:
+    """Clean the six feed fields of missing-value tokens (in place) and add the typed
+    ``_typed_date``, ``_typed_revenue`` and ``_typed_theaters`` (NULL when the text does
+    not type)."""
     cleaned = {name: null_tokens(F.col(name)) for name in ("id", "date", "title", "revenue", "theaters", "distributor")}
     df = df.withColumns(cleaned)
     return df.withColumns({

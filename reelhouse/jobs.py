@@ -25,7 +25,6 @@ from .plans import (
     gold,
     lookup_reports,
     matching,
-    silver,
     titles,
 )
 from . import refresh

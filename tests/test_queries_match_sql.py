@@ -5,7 +5,6 @@ Runs over the small tables and the odd tables (nulls, repeated rows, repeated ke
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
