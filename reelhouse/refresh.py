@@ -34,8 +34,7 @@ def _load(wh: Warehouse, batch: str, files: DataFrame, records: DataFrame, cutof
         rows = bronze.bronze_rows(bronze.typed_records(pending, records))
     else:
         rows = bronze.bronze_rows(typed.join(pending.select("file_id"), "file_id", "left_semi"))
-    wh.write("bronze_revenue", rows, batch)
-    wh.write("ledger", pending.select(*bronze.LEDGER_KEYS), batch)
+    wh.write_all([("bronze_revenue", rows), ("ledger", pending.select(*bronze.LEDGER_KEYS))], batch)
 
 
 def _lookup(wh: Warehouse, batch: str, log: DataFrame, hits=None) -> None:
@@ -47,20 +46,20 @@ def _lookup(wh: Warehouse, batch: str, log: DataFrame, hits=None) -> None:
 
 def _silver(wh: Warehouse, batch: str, loaded_at) -> None:
     b_rev, b_meta = wh.read_or_empty("bronze_revenue"), wh.read_or_empty("bronze_metadata")
-    wh.write("silver_revenue", silver.silver_revenue(b_rev, wh.read("silver_revenue"), loaded_at), batch)
-    wh.write("silver_movies", silver.silver_movies(b_meta, wh.read("silver_movies"), loaded_at), batch)
-    wh.write("silver_ratings", silver.silver_ratings(b_meta, wh.read("silver_ratings"), loaded_at), batch)
+    wh.write_all([
+        ("silver_revenue", silver.silver_revenue(b_rev, wh.read("silver_revenue"), loaded_at)),
+        ("silver_movies", silver.silver_movies(b_meta, wh.read("silver_movies"), loaded_at)),
+        ("silver_ratings", silver.silver_ratings(b_meta, wh.read("silver_ratings"), loaded_at)),
+    ], batch)
 
 
 def _gold(wh: Warehouse, batch: str, loaded_at) -> None:
     s_rev, s_mov = wh.read_or_empty("silver_revenue"), wh.read_or_empty("silver_movies")
-    wh.write(
-        "dim_movie",
-        gold.dim_movie(s_mov, s_rev, wh.read("dim_movie"), loaded_at, max_key=wh.max_movie_key()),
-        batch,
-    )
     dates = gold.enriched_dates(s_rev, s_mov)
-    wh.write("dim_date", gold.dim_date(dates, wh.read("dim_date")), batch)
+    wh.write_all([
+        ("dim_movie", gold.dim_movie(s_mov, s_rev, wh.read("dim_movie"), loaded_at, max_key=wh.max_movie_key())),
+        ("dim_date", gold.dim_date(dates, wh.read("dim_date"))),
+    ], batch)
     # The fact is keyed to the dimensions as this run left them, pending batch included.
     d_mov = wh.read("dim_movie", pending=[batch])
     d_date = wh.read("dim_date", pending=[batch])

@@ -140,6 +140,20 @@ class Warehouse:
             info["max_movie_key"] = int(got["max_key"])
         return info[table]
 
+    def write_all(self, writes: list[tuple[str, DataFrame]], batch: str) -> None:
+        """Write independent tables of one stage as concurrent Spark jobs (the scheduler
+        shares the executors between them); the stage is recorded only after all
+        succeed, so a failure in any leaves the whole stage to be redone."""
+        if len(writes) == 1:
+            self.write(writes[0][0], writes[0][1], batch)
+            return
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            futures = [pool.submit(self.write, table, df, batch) for table, df in writes]
+            for f in futures:
+                f.result()
+
     def count(self, table: str) -> int:
         """Rows in the table, from the counts recorded with each committed batch."""
         stage = TABLE_STAGE[table]
