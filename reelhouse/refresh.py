@@ -61,8 +61,8 @@ def _gold(wh: Warehouse, batch: str, loaded_at) -> None:
         ("dim_date", gold.dim_date(dates, wh.read("dim_date"))),
     ], batch)
     # The fact is keyed to the dimensions as this run left them, pending batch included.
-    d_mov = wh.read("dim_movie", pending=[batch])
-    d_date = wh.read("dim_date", pending=[batch])
+    d_mov = wh.read_or_empty("dim_movie", pending=[batch])
+    d_date = wh.read_or_empty("dim_date", pending=[batch])
     enriched = silver.enriched_revenue(s_rev, s_mov)
     fact = gold.fact_daily_revenue(enriched, d_date, d_mov, wh.read("fact_daily_revenue"), loaded_at)
     wh.write("fact_daily_revenue", fact, batch)

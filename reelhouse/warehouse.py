@@ -114,8 +114,8 @@ class Warehouse:
             return None
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*paths)
 
-    def read_or_empty(self, table: str) -> DataFrame:
-        df = self.read(table)
+    def read_or_empty(self, table: str, pending: list[str] = ()) -> DataFrame:
+        df = self.read(table, pending)
         if df is None:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
         return df
