@@ -121,7 +121,9 @@ def with_run(log_rows: DataFrame, run_id: int, first_request_id: int = 1) -> Dat
     """Log rows stamped with their run and numbered request ids from ``first_request_id``.
 
     The numbering window spans one run's requests, which are bounded by the titles still
-    pending, not by the feed.
+    pending, not by the feed. It is deliberately a single window: range-partitioned
+    numbering would sample its input in a separate job, and every evaluation of
+    ``log_rows`` sends the requests again.
     """
     number = F.row_number().over(Window.orderBy("worker", "seq"))
     return log_rows.select(
