@@ -1,10 +1,11 @@
-"""Connected components by iterative minimum-label propagation.
+"""Connected components by alternating large-star and small-star steps.
 
-Each round every node takes the smallest label among itself and its neighbours, computed
-as an edge join plus a grouped minimum, so work is spread over edges and a large
-component never has to fit in one task. Rounds stop when no label changes; the lineage
-is cut with a reliable checkpoint every round, so a lost executor recomputes one round,
-not all of them.
+A large-star step links each node's larger neighbours to the smallest node it knows, a
+small-star step its smaller ones. Both keep components whole and shorten paths, so even a
+long chain ends as a star around its smallest node after a number of rounds that grows
+with the logarithm of its length. Every step is a grouped minimum and an edge join, so a
+large component never has to fit in one task; each round's edges are checkpointed, so a
+lost executor repeats one round only. Rounds go on until no edge changes.
 """
 
 from __future__ import annotations
@@ -15,35 +16,65 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("least"))
+    return (
+        both.filter("dst > src")
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` lead from the larger node to the smaller one."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    return (
+        edges.join(least, "src")
+        .select(F.explode(F.array(
+            F.struct(F.col("src").alias("src"), F.col("least").alias("dst")),
+            F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")),
+        )).alias("e"))
+        .select("e.src", "e.dst")
+        .filter("src <> dst")
+        .distinct()
+    )
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node with an edge: root is the smallest node it can reach.
+
+    ``edges`` has comparable columns (src, dst) and is treated as undirected; loops and
+    edges with a NULL end connect nothing.
+    """
+    checkpoint_root(edges.sparkSession)
+    current = (
+        edges.filter("src <> dst")
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        before = state
+        # The count and the combined hash change whenever the set of edges does.
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before or state[0] == 0:
+            return current.select(F.col("src").alias("node"), F.col("dst").alias("root")).unionByName(
+                current.select(F.col("dst").alias("node"), F.col("dst").alias("root")).distinct()
+            )
+        current = _small_star(_large_star(current)).checkpoint()
+
+
+def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest initial label in the node's component.
 
     ``edges`` has columns (src, dst) and is treated as undirected; ``labels`` has one row
     per node with its initial label (NULL labels never win over a real one).
     """
-    checkpoint_root(labels.sparkSession)
-    both = edges.select("src", "dst").union(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = both.checkpoint()
-    current = labels.select("node", "label").checkpoint()
-    for _ in range(max_rounds):
-        offered = (
-            both.join(current.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = current.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.col("offer")).alias("label")
-        ).checkpoint()
-        before = current.withColumnRenamed("label", "before")
-        changed = (
-            updated.join(before, "node")
-            .filter(~F.col("label").eqNullSafe(F.col("before")))
-            .limit(1)
-            .count()
-        )
-        current = updated
-        if changed == 0:
-            break
-    return current
+    rooted = labels.select("node", "label").join(component_roots(edges), "node", "left").withColumn(
+        "root", F.coalesce("root", "node")
+    )
+    least = rooted.groupBy("root").agg(F.min("label").alias("label"))
+    return rooted.select("node", "root").join(least, "root").select("node", "label")
