@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import ball_tree, near_text, secret_scan, sharding
+from . import ball_tree, language, near_text, packing, quality, secret_scan, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = _table(spark, folder, "embeddings")
     return ball_tree.top_inner_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    return language.document_languages(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.document_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of every document goes; the ids themselves are left out."""
+    return packing.pack_documents(_table(spark, folder, "documents"), with_ids=False)
