@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import ball_tree, language, near_text, packing, quality, secret_scan, sharding
+from . import ball_tree, language, near_text, packing, quality, secret_scan, sharding, vector_graph
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document goes; the ids themselves are left out."""
     return packing.pack_documents(_table(spark, folder, "documents"), with_ids=False)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return vector_graph.near_duplicate_vectors(_table(spark, folder, "embeddings"))
