@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import ball_tree, language, maxent_lm, near_text, packing, quality, secret_scan, sharding, vector_graph
+from . import ball_tree, language, maxent_lm, near_text, packing, pieces, quality, secret_scan, sharding, vector_graph
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return maxent_lm.score_documents(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    return pieces.piece_round_trip(_table(spark, folder, "documents"))
