@@ -142,7 +142,7 @@ def fit_language_model(docs: DataFrame, trainable: Column, text_col: str = "text
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)
-    counted = rows.select("text").mapInArrow(frequencies, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toPandas()
+    counted = rows.select("text").mapInArrow(frequencies, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow().to_pandas()
     texts = np.zeros(BUCKETS)
     texts[counted["bucket"]] = counted["texts"]
     idf = np.log((1 + sum(sizes.values())) / (1 + texts)) + 1
@@ -167,7 +167,7 @@ def fit_language_model(docs: DataFrame, trainable: Column, text_col: str = "text
     sample = (
         drawn.limit(2 * SAMPLE_TEXTS)
         .mapInArrow(weighted, "lang string, draw long, at array<int>, values array<float>")
-        .toPandas()
+        .toArrow().to_pandas()
         .sort_values("draw", kind="stable")
     )
     pairs = [(np.asarray(a), np.asarray(v, dtype=np.float64)) for a, v in zip(sample["at"], sample["values"])]

@@ -146,7 +146,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def summarise(counts: DataFrame) -> Statistics:
     # There are at most 2**16 + 1 endings.
-    rows = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().sort_values(["n", "ending"], ascending=False)
+    rows = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas().sort_values(["n", "ending"], ascending=False)
     class_of = OWN_ENDINGS + np.arange(END_ENDING + 1) % 251 % (END_CLASS - OWN_ENDINGS)
     real = rows["ending"][rows["ending"] != END_ENDING].to_numpy()
     class_of[real[:OWN_ENDINGS]] = np.arange(len(real[:OWN_ENDINGS]))
@@ -189,7 +189,7 @@ def train_classes(texts: DataFrame, statistics: Statistics) -> np.ndarray:
 
         part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(2)) == half)
         means = part.mapInArrow(trained, schema).groupBy("slice", "team").applyInArrow(_averaged, schema)
-        final = means.groupBy("slice").applyInArrow(_averaged, schema).toPandas().sort_values("slice")
+        final = means.groupBy("slice").applyInArrow(_averaged, schema).toArrow().to_pandas().sort_values("slice")
         if len(final):
             weights = np.concatenate([np.frombuffer(b, dtype=np.float32) for b in final["weights"]]).reshape(ROWS, CLASSES)
     return weights
@@ -197,7 +197,7 @@ def train_classes(texts: DataFrame, statistics: Statistics) -> np.ndarray:
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(word, count) by slot for the most frequent words; a free slot has count 0."""
-    top = counts.orderBy(F.desc("n"), "word").select("word", "n").limit(FREQUENT_WORDS).toPandas()
+    top = counts.orderBy(F.desc("n"), "word").select("word", "n").limit(FREQUENT_WORDS).toArrow().to_pandas()
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     slot_word, slot_n = np.zeros(SLOTS, dtype=np.uint64), np.zeros(SLOTS, dtype=np.int64)
     slot = (words >> np.uint64(64 - 20)).astype(np.int64)

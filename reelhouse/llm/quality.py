@@ -29,7 +29,7 @@ from .language import fit_ftrl
 
 BUCKETS = 1 << 18
 #: Labelled rows that the classifier is fitted on.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 #: Step size and sparsity penalty of the votes' fit.
 STEP, SPARSITY = 0.05, 0.5
 #: A document goes only if it is rather surely bad: kept from this probability of being good.
@@ -127,7 +127,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", F.col("quality").cast("int"), F.col("toxic").cast("int"), "text")
         .mapInArrow(described, "doc_id long, quality int, toxic int, features array<int>")
-        .toPandas()
+        .toArrow().to_pandas()
         .sort_values("doc_id", kind="stable")
     )
     if not len(rows):

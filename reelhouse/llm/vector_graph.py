@@ -210,7 +210,7 @@ def _recall(nodes: DataFrame, counted: DataFrame) -> float:
     """The share of a sample's true links, found by comparing it with all nodes, that was counted."""
     sample = nodes.join(counted, "node").orderBy(F.desc("links"), F.xxhash64("node")).limit(AUDITED // 2).unionByName(
         nodes.join(counted, "node").orderBy(F.xxhash64("node")).limit(AUDITED // 2)
-    ).select("node", "v", "links").toPandas()
+    ).select("node", "v", "links").toArrow().to_pandas()
     asked = np.array(sample["v"].tolist())
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +220,8 @@ def _recall(nodes: DataFrame, counted: DataFrame) -> float:
                 total += ((asked @ _rows(batch["v"]).T >= COSINE) * batch["copies"].to_numpy()).sum(axis=1)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), pa.array(total)], names=["i", "links"])
 
-    true = nodes.select("v", "copies").mapInArrow(compared, "i long, links long").groupBy("i").agg(F.sum("links").alias("links")).toPandas()
-    own = nodes.join(F.broadcast(nodes.sparkSession.createDataFrame(sample[["node"]])), "node").select("node", "copies").distinct().toPandas()
+    true = nodes.select("v", "copies").mapInArrow(compared, "i long, links long").groupBy("i").agg(F.sum("links").alias("links")).toArrow().to_pandas()
+    own = nodes.join(F.broadcast(nodes.sparkSession.createDataFrame(sample[["node"]])), "node").select("node", "copies").distinct().toArrow().to_pandas()
     copies = dict(zip(own["node"], own["copies"]))
     true = true.sort_values("i")["links"].to_numpy() - sample["node"].map(copies).to_numpy()
     return float(sample["links"].sum() / true.sum()) if true.sum() else 1.0
