@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from .bytescan import SPACE, mix64, span_hashes, text_blocks, word_spans
 from .language import fit_ftrl
+from .storage import saved
 
 BUCKETS = 1 << 18
 #: Labelled rows that the classifier is fitted on.
@@ -165,8 +166,11 @@ def _log_odds(p: Column) -> Column:
 
 def site_rates(evidence: DataFrame, host_col: str, path_col: str) -> DataFrame:
     """(host, path, site_rate, global_rate): each site's shrunken rate of good documents."""
-    paths = evidence.groupBy(F.col(host_col).alias("host"), F.col(path_col).alias("path")).agg(
-        F.count("*").alias("n"), F.sum("__good").alias("good")
+    paths = saved(
+        evidence.groupBy(F.col(host_col).alias("host"), F.col(path_col).alias("path")).agg(
+            F.count("*").alias("n"), F.sum("__good").alias("good")
+        ),
+        "site-sums",
     )
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
 
