@@ -100,7 +100,8 @@ def gradient_steps(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, c
         own, truth = rows[:, start : start + STEP_TOKENS], classes[start : start + STEP_TOKENS]
         error = _class_shares(weights, own)
         error[np.arange(len(truth)), truth] -= 1
-        for feature in own:
+        for feature in own.astype(np.int16):
+            # Row numbers fit 16 bits, for which the stable sort is a radix sort.
             order = np.argsort(feature, kind="stable")
             ordered = feature[order]
             first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
