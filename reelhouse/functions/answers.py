@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..schemas import ANSWER, RATINGS_ARRAY
+from ..schemas import ANSWER, RATING
 
 HIT, SKIPPED, QUOTA, STOPPED, ERROR = "hit", "skipped", "quota", "stopped", "error"
 STOP_OUTCOMES = [QUOTA, STOPPED, ERROR]
@@ -55,14 +55,21 @@ def is_stop(outcome: Column) -> Column:
 
 
 def ratings_array(ratings_text: Column) -> Column:
-    """The Ratings value as an array of (Source, Value); NULL unless it is a JSON array."""
-    return F.from_json(ratings_text, RATINGS_ARRAY)
+    """The Ratings value as an array of (Source, Value); NULL unless it is a JSON array.
+
+    Each element is parsed alone, so one that is no object gives NULLs and spares the others.
+    """
+    elements = F.from_json(ratings_text, "array<string>")
+    is_array = F.json_array_length(ratings_text).isNotNull()
+    return F.when(is_array, F.transform(elements, lambda e: F.when(
+        F.json_object_keys(e).isNotNull(), F.from_json(e, RATING)
+    ).otherwise(F.lit(None).cast(RATING))))
 
 
 def parse_release_date(c: Column) -> Column:
     """Dates like '05 Mar 2010' or '5 Mar 2010'; anything else (N/A, 31 Feb) is NULL."""
     return F.when(
-        c.rlike(r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"), F.try_to_date(c, "d MMM yyyy")
+        c.rlike(r"\A[0-9]{1,2} [A-Za-z]{3} [0-9]{4}\z"), F.try_to_date(c, "d MMM yyyy")
     )
 
 

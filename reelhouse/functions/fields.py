@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from .text import null_tokens
 
-# Whole-text shapes accepted by the typed load.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-PLAIN_DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+# Whole-text shapes accepted by the typed load; \z also excludes a final line break.
+ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_DECIMAL_SHAPE = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_iso_date(c: Column) -> Column:

@@ -31,8 +31,3 @@ def mark_kept(outcomes: DataFrame, group: list[str] = ("run_id", "worker")) -> D
     return outcomes.join(F.broadcast(stops), list(group), "left").withColumn(
         "kept", F.col("stop_seq").isNull() | (F.col("seq") <= F.col("stop_seq"))
     )
-
-
-def cut_at_stop(outcomes: DataFrame, group: list[str] = ("run_id", "worker")) -> DataFrame:
-    """Rows up to and including each worker's first stopping answer."""
-    return mark_kept(outcomes, group).filter("kept").drop("kept", "stop_seq")

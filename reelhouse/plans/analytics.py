@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.dates import iso_year
 from ..functions.text import trim_spaces
+from ..operators.ordering import rank_by
 
 
 def facts_with_movies(fact: DataFrame, dim_movie: DataFrame, cols: list[str]) -> DataFrame:
@@ -397,16 +398,15 @@ def decay_rate_per_movie(days: DataFrame, min_points: int = 5) -> DataFrame:
 def distributor_leaderboard(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
     """Distributors ranked by the revenue gold carries for them: movies, facts, total,
     share of all revenue and rank (ties share a rank). NULL distributors form one row.
-    The rank window runs over one row per distributor."""
+    No step sorts all distributors in one task."""
     f = facts_with_movies(fact, dim_movie, ["distributor", "imdb_id"])
     per = f.groupBy("distributor").agg(
         F.count_distinct("imdb_id").alias("movies"),
         F.count("*").alias("facts"),
         F.sum("revenue").cast("decimal(38,0)").alias("total_revenue"),
     )
-    everything = F.sum("total_revenue").over(Window.partitionBy())
-    return per.select(
-        F.rank().over(Window.orderBy(F.col("total_revenue").desc())).cast("bigint").alias("place"),
-        "distributor", "movies", "facts", "total_revenue",
-        F.when(everything != 0, F.col("total_revenue").cast("double") / everything.cast("double")).alias("share"),
+    everything = float(f.agg(F.sum("revenue")).first()[0] or 0)
+    share = F.col("total_revenue").cast("double") / F.lit(everything) if everything else F.lit(None).cast("double")
+    return rank_by(per, "total_revenue", "place").select(
+        "place", "distributor", "movies", "facts", "total_revenue", share.alias("share")
     )

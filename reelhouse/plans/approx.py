@@ -7,7 +7,7 @@ key costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import title_key
@@ -42,14 +42,20 @@ def heavy_hitter_titles(bronze_revenue: DataFrame, share: float = 0.01) -> DataF
         .groupBy(title_key(F.col("title")).alias("title_key"))
         .agg(F.count("*").alias("est_records"))
     )
-    total = F.sum("est_records").over(Window.partitionBy())
-    with_total = per_key.withColumn("total", total)
-    return with_total.filter(F.col("est_records") >= F.lit(share) * F.col("total")).select(
-        "title_key", "est_records"
-    )
+    total = bronze_revenue.filter(F.col("title").isNotNull()).count()
+    return per_key.filter(F.col("est_records") >= F.lit(share) * F.lit(total))
 
 
 def sample_feed_records(bronze_revenue: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row kept independently with probability ``fraction``; the same seed and input
-    files give the same rows."""
-    return bronze_revenue.sample(withReplacement=False, fraction=fraction, seed=seed)
+    files give the same rows, on any number of cores.
+
+    Each row draws by a hash of its values, and repeated rows by their number as well.
+    """
+    columns = bronze_revenue.columns
+    counted = bronze_revenue.groupBy(*columns).agg(F.count("*").alias("__copies"))
+    drawn = F.filter(
+        F.sequence(F.lit(1), F.col("__copies")),
+        lambda copy: F.pmod(F.xxhash64(F.lit(seed), *columns, copy), F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30))),
+    )
+    return counted.withColumn("__copy", F.explode(drawn)).select(*columns)

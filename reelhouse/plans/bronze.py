@@ -55,6 +55,11 @@ def bronze_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_rows(typed: DataFrame) -> DataFrame:
+    """Rejected records with their file, their text and the failing fields."""
+    return typed.filter(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.fieldNames())
+
+
 def load_revenue_files(
     files: DataFrame, records: DataFrame, ledger: DataFrame | None = None, cutoff=None
 ) -> DataFrame:
@@ -208,9 +213,9 @@ def pending_titles(bronze_revenue: DataFrame, stored: DataFrame) -> DataFrame:
 
 def load_landing_area(
     spark, root: str, ledger: DataFrame | None = None, multi_line: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Typed bronze rows of every CSV version under ``root`` the ledger lacks, and the
-    ledger rows (path, size, modification time) of those versions.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed bronze rows of every CSV version under ``root`` the ledger lacks, the ledger
+    rows (path, size, modification time) of those versions, and their rejected records.
 
     The new versions are listed once and fixed before the scan, so the rows and the
     ledger rows describe the same files; rows read from a file rewritten after the
@@ -235,4 +240,4 @@ def load_landing_area(
         "left_semi",
     )
     typed = typed_feed_columns(raw).withColumn("reason", rejection_reason())
-    return bronze_rows(typed), ledger_rows
+    return bronze_rows(typed), ledger_rows, quarantine_rows(typed)

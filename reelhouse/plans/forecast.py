@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 7
+#: Days of revenue from which on a movie has a decay rate of its own.
 MIN_POINTS = 3
 
 
@@ -38,8 +39,11 @@ def revenue_forecast(days: DataFrame, as_of=None, horizon: int = HORIZON_DAYS) -
         F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.covar_pop("x", "y").alias("sxy"), F.var_pop("x").alias("sxx"),
         F.max("full_date").alias("last_date"),
-    ).filter(F.col("n") >= MIN_POINTS)
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
+    )
+    own = (F.col("n") >= MIN_POINTS) & (F.col("sxx") > 0)
+    # Movies with little history decay at the rate that the others share.
+    shared = fit.filter(own).agg(F.sum("sxy") / F.sum("sxx")).first()[0]
+    slope = F.when(own, F.col("sxy") / F.col("sxx")).otherwise(F.lit(float(shared or 0.0)))
     fit = fit.select(
         "imdb_id", "first_date", "last_date", slope.alias("b"),
         (F.col("my") - slope * F.col("mx")).alias("a"),

@@ -31,10 +31,14 @@ def _load(wh: Warehouse, batch: str, files: DataFrame, records: DataFrame, cutof
     ledger = wh.read("ledger")
     pending = bronze.versions_to_load(files, ledger, cutoff)
     if typed is None:
-        rows = bronze.bronze_rows(bronze.typed_records(pending, records))
+        loaded = bronze.typed_records(pending, records)
     else:
-        rows = bronze.bronze_rows(typed.join(pending.select("file_id"), "file_id", "left_semi"))
-    wh.write_all([("bronze_revenue", rows), ("ledger", pending.select(*bronze.LEDGER_KEYS))], batch)
+        loaded = typed.join(pending.select("file_id"), "file_id", "left_semi")
+    wh.write_all([
+        ("bronze_revenue", bronze.bronze_rows(loaded)),
+        ("ledger", pending.select(*bronze.LEDGER_KEYS)),
+        ("quarantine", bronze.quarantine_rows(loaded)),
+    ], batch)
 
 
 def _lookup(wh: Warehouse, batch: str, log: DataFrame, hits=None) -> None:
@@ -68,10 +72,17 @@ def _gold(wh: Warehouse, batch: str, loaded_at) -> None:
     wh.write("fact_daily_revenue", fact, batch)
 
 
-def _load_landing(wh: Warehouse, batch: str, root: str) -> None:
-    rows, ledger_rows = bronze.load_landing_area(wh.spark, root, wh.read("ledger"))
-    wh.write("bronze_revenue", rows, batch)
-    wh.write("ledger", ledger_rows, batch)
+def _load_landing(wh: Warehouse, batch: str, root: str, multi_line: bool) -> None:
+    rows, ledger_rows, rejected = bronze.load_landing_area(wh.spark, root, wh.read("ledger"), multi_line)
+    wh.write_all([("bronze_revenue", rows), ("ledger", ledger_rows), ("quarantine", rejected)], batch)
+
+
+def load_landing(wh: Warehouse, root: str, multi_line: bool = False) -> None:
+    """The load stage alone: new CSV files under ``root`` into bronze revenue, the ledger and
+    the quarantine table."""
+    batch = wh.next_batch_for(next_batch_id(wh), "load")
+    _load_landing(wh, batch, root, multi_line)
+    wh.mark_stage(batch, "load")
 
 
 def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int) -> None:
@@ -89,17 +100,18 @@ def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int) ->
 
 def refresh_landing(
     wh: Warehouse, root: str, fetch, loaded_at, workers: int = 4, run_id: int | None = None,
-    stop_after: str | None = None,
+    stop_after: str | None = None, multi_line: bool = False,
 ) -> list[str]:
     """One refresh from the CSV landing area under ``root``, asking the metadata service
-    about pending titles through ``fetch``; then silver and gold."""
+    about pending titles through ``fetch``; then silver and gold. With ``multi_line``,
+    quoted fields may hold line breaks."""
     batch = next_batch_id(wh)
     run = run_id if run_id is not None else int(batch)
     ran = []
     for stage in STAGES:
         b = wh.next_batch_for(batch, stage)
         if stage == "load":
-            _load_landing(wh, b, root)
+            _load_landing(wh, b, root, multi_line)
         elif stage == "lookup":
             _lookup_live(wh, b, fetch, workers, run)
         elif stage == "silver":

@@ -7,7 +7,6 @@ layers declare no constraints; keys are match conditions, not guarantees.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DecimalType,
     DoubleType,
@@ -96,6 +95,9 @@ LEDGER = _struct([
     ("modified_at", TimestampType()),
 ])
 
+# Records that the typed load rejects: their text, and the fields that failed.
+QUARANTINE = _struct([(name, StringType()) for name in ("source_file", *CSV_FIELDS, "reason")])
+
 # Silver -------------------------------------------------------------------
 
 SILVER_REVENUE = _struct([
@@ -232,7 +234,7 @@ ANSWER_KEYS = [
     "Error",
 ]
 ANSWER = _struct([(key, StringType()) for key in ANSWER_KEYS])
-RATINGS_ARRAY = ArrayType(_struct([("Source", StringType()), ("Value", StringType())]))
+RATING = _struct([("Source", StringType()), ("Value", StringType())])
 
 # Layer table names as the refresh reports them.
 TABLES = {

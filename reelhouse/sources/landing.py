@@ -12,6 +12,8 @@ opt-in because they make a file unsplittable.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -40,6 +42,11 @@ def new_versions(versions: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return insert_missing(versions, ledger, ["path", "size_bytes", "modified_at"])
 
 
+def _literal(path: str) -> str:
+    """``path`` with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def scan_csv(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
     """Raw records of the given CSV files, all fields as text, tagged with their file.
 
@@ -61,23 +68,17 @@ def scan_csv(spark: SparkSession, paths: list[str], multi_line: bool = False) ->
         .option("mode", "PERMISSIVE")
         .option("multiLine", str(multi_line).lower())
         .option("enforceSchema", "true")
-        .csv(paths)
+        .csv([_literal(path) for path in paths])
     )
     return raw.select(
         *schemas.CSV_FIELDS,
-        F.url_decode(F.col("_metadata.file_path")).alias("source_file"),
+        # The metadata path is percent-encoded, where a plus sign stands for itself.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("source_file"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
 
 
-def version_paths(versions: DataFrame) -> list[str]:
-    """Paths of the versions to read. File paths are driver-side metadata in Spark (the
-    scan plans its splits from them), and one refresh's new files are bounded by the
-    landing rate, not by the size of the feed."""
-    return [r[0] for r in versions.select("path").collect()]
-
-
 def normalized_path(c):
     """A file URI in one spelling: 'file:///x' and 'file:/x' both become 'file:/x'."""
     return F.regexp_replace(c, "^file:/+", "file:/")

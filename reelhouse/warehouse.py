@@ -6,8 +6,8 @@ batches whose stage is recorded, so a write that failed half-way is invisible; r
 the stage overwrites that batch folder, which replaces the partial output. Appends
 never touch earlier batches, so a table never needs rewriting.
 
-A stage marker also records how many rows each table gained in that batch (observed
-while writing, so counting costs no extra job) and the largest surrogate key written, so
+A stage marker also records how many rows each table gained in that batch (counted in the
+written files, whose footers hold the counts) and the largest surrogate key written, so
 table sizes and the next key are known without scanning the tables.
 
 The root must be a folder every executor can reach (a distributed file system or object
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import schemas
@@ -27,13 +27,13 @@ STAGES = ["load", "lookup", "silver", "gold"]
 
 # Tables written by each stage, in write order.
 STAGE_TABLES = {
-    "load": ["bronze_revenue", "ledger"],
+    "load": ["bronze_revenue", "ledger", "quarantine"],
     "lookup": ["lookup_log", "bronze_metadata"],
     "silver": ["silver_revenue", "silver_movies", "silver_ratings"],
     "gold": ["dim_movie", "dim_date", "fact_daily_revenue"],
 }
 TABLE_STAGE = {t: s for s, ts in STAGE_TABLES.items() for t in ts}
-TABLE_SCHEMAS = {**schemas.TABLES, "ledger": schemas.LEDGER, "lookup_log": schemas.LOOKUP_LOG}
+TABLE_SCHEMAS = {**schemas.TABLES, "ledger": schemas.LEDGER, "quarantine": schemas.QUARANTINE, "lookup_log": schemas.LOOKUP_LOG}
 
 
 class Warehouse:
@@ -127,17 +127,13 @@ class Warehouse:
         """Write one batch of rows in the table's declared schema, replacing any partial
         output an earlier failed attempt left in the same batch folder; returns the
         number of rows written. Empty batches are read as absent."""
-        obs = Observation(f"{table}-{batch}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if table == "dim_movie":
-            metrics.append(F.max("movie_key").alias("max_key"))
-        out = df.to(TABLE_SCHEMAS[table]).observe(obs, *metrics)
-        out.write.mode("overwrite").parquet(self.batch_path(table, batch))
-        got = obs.get
+        path = self.batch_path(table, batch)
+        df.to(TABLE_SCHEMAS[table]).write.mode("overwrite").parquet(path)
+        written = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
         info = self._pending.setdefault((batch, TABLE_STAGE[table]), {})
-        info[table] = int(got.get("rows") or 0)
-        if got.get("max_key") is not None:
-            info["max_movie_key"] = int(got["max_key"])
+        info[table] = written.count()
+        if table == "dim_movie" and info[table]:
+            info["max_movie_key"] = int(written.agg(F.max("movie_key")).first()[0] or 0)
         return info[table]
 
     def write_all(self, writes: list[tuple[str, DataFrame]], batch: str) -> None:

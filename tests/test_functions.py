@@ -100,3 +100,23 @@ def test_classify(spark):
         "stopped", "stopped", "error", "error", "error", "error", "hit", "skipped", "quota", "quota",
         "skipped", "skipped",
     ]
+
+
+def test_a_final_line_break_is_not_typed(spark):
+    from reelhouse.functions.fields import parse_iso_date, parse_plain_decimal
+
+    df = spark.createDataFrame([("1234\n", "2024-03-01\n"), ("1234", "2024-03-01")], "n string, d string")
+    rows = df.select(parse_plain_decimal(F.col("n"), 18).alias("n"), parse_iso_date(F.col("d")).alias("d")).collect()
+    assert rows[0].n is None and rows[0].d is None
+    assert rows[1].n == 1234 and rows[1].d is not None
+
+
+def test_ratings_that_are_no_clean_array(spark):
+    from reelhouse.functions.answers import ratings_array
+
+    # Made-up answers: a single object, plain text, and an array with elements that are no objects.
+    texts = ['{"Source": "A", "Value": "1/10"}', "none", '[{"Source": "A", "Value": "1/10"}, 5, "x"]', "[]", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.a for r in df.select("i", ratings_array(F.col("t")).alias("a")).collect()}
+    assert got[0] is None and got[1] is None and got[4] is None and got[3] == []
+    assert [(e and e.Source) for e in got[2]] == ["A", None, None]

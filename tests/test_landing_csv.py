@@ -32,7 +32,7 @@ def test_awkward_records(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     write(root, "a.csv", AWKWARD)
     write(root, "empty.csv", "id,date,title,revenue,theaters,distributor\n")
-    rows, ledger = bronze.load_landing_area(spark, root)
+    rows, ledger, rejected = bronze.load_landing_area(spark, root)
     got = {r.id: (r.title, r.revenue, r.theaters, r.distributor) for r in rows.collect()}
     assert got == {
         "a1": ('He said "Hi", then left', Decimal(100), Decimal(2), "Acme"),
@@ -42,12 +42,23 @@ def test_awkward_records(spark):
     }
     assert all(r.source_file.endswith("a.csv") for r in rows.collect())
     assert ledger.count() == 2
-    again, new_ledger = bronze.load_landing_area(spark, root, ledger)
+    assert [(r.id, r.revenue, r.reason) for r in rejected.collect()] == [("a4", "1,234", "revenue")]
+    again, new_ledger, _ = bronze.load_landing_area(spark, root, ledger)
     assert again.count() == 0 and new_ledger.count() == 0
 
 
 def test_multi_line_titles_are_opt_in(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     write(root, "m.csv", MULTI_LINE)
-    rows, _ = bronze.load_landing_area(spark, root, multi_line=True)
+    rows, _, _ = bronze.load_landing_area(spark, root, multi_line=True)
     assert [(r.id, r.title) for r in rows.collect()] == [("m1", "Two\nLines")]
+
+
+def test_odd_file_names_load_whole(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    names = ["a+b.csv", "x[1].csv", "100%.csv", "50%25.csv", "sp ace.csv", "{c}#é.csv"]
+    for k, name in enumerate(names):
+        write(root, name, f"id,date,title,revenue,theaters,distributor\nn{k},2024-03-01,Title,1,1,Acme\n")
+    rows, ledger, _ = bronze.load_landing_area(spark, root)
+    assert {r.source_file.rpartition("/")[2] for r in rows.collect()} == set(names)
+    assert ledger.count() == len(names)
