@@ -1,136 +1,121 @@
 """Matching feed titles that found no movie to known movies.
 
 Known movies are the silver movie rows; a raw feed title "did match" when its title key
-equals a movie's key. Candidates pair a title with movies whose normal form (accents,
-case and white space folded, see ``titles.fuzzy_norm``) is within two edits, found with
-the same pigeonhole join as the fuzzy clusters. A logistic regression learns
-from the titles that did match which candidate features mean "same movie"; it then
-scores the candidates of titles that did not match, and each keeps its best candidate
-above the threshold. The regression is fitted by gradient steps, each one aggregate over
-the candidate pairs (a table that grows with distinct titles, not with the feed).
+equals a movie's key. Candidates pair a title with movies whose normal form (accents, case
+and white space folded, see ``titles.fuzzy_norm``) is within two edits, found with the same
+pigeonhole join as the fuzzy clusters. A logistic regression tells which candidates are the
+same movie. It learns from the titles that did match: misspelt copies of them are right
+pairs; other movies within two edits, and their neighbours in the alphabet, are wrong ones.
 """
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import title_key
+from ..operators.ordering import number_rows
 from ..session import checkpoint_root
-from .titles import MIN_FUZZY_LENGTH, fuzzy_norm, probe_keys, segment_keys
+from .titles import MAX_EDITS, fuzzy_norm, index_keys, probe_keys
 
-# Key distance is not a feature: every title that matched has key distance 0, so it
-# would only teach the model to reject all titles that did not.
-FEATURES = ["norm_distance", "length_gap", "same_norm"]
+FEATURES = ["norm_distance", "length_gap", "digits_differ", "starts_differ"]
 
 
 def _candidates(titles: DataFrame, movies: DataFrame) -> DataFrame:
-    """(title, key, imdb_id, movie_key) pairs whose normal forms are within two edits."""
-    t = titles.select("title", "key", "norm")
-    m = movies.select("imdb_id", F.col("title_jk").alias("movie_key"), F.col("norm").alias("movie_norm"))
-    exact = t.join(m, t["norm"] == m["movie_norm"])
-    index = m.filter(F.length("movie_norm") >= MIN_FUZZY_LENGTH).select(
-        "imdb_id", "movie_key", "movie_norm", F.inline(segment_keys(F.col("movie_norm")))
-    )
-    probe = t.filter(F.length("norm") >= MIN_FUZZY_LENGTH).select(
-        "title", "key", "norm", F.inline(probe_keys(F.col("norm")))
-    )
-    near = index.join(probe, ["len", "seg", "piece"]).select(
-        "title", "key", "norm", "imdb_id", "movie_key", "movie_norm"
-    )
-    pairs = exact.select("title", "key", "norm", "imdb_id", "movie_key", "movie_norm").unionByName(near).distinct()
-    return pairs.filter(F.levenshtein("norm", "movie_norm", 2) >= 0)
+    """(title, key, norm, imdb_id, movie_key, movie_norm) pairs within two edits."""
+    index = movies.select("imdb_id", "movie_key", "movie_norm", F.inline(index_keys(F.col("movie_norm"))))
+    probe = titles.select("title", "key", "norm", F.inline(probe_keys(F.col("norm"), shortest=1)))
+    pairs = index.join(probe, ["len", "pair", "pieces"]).drop("len", "pair", "pieces").distinct()
+    return pairs.filter(F.levenshtein("norm", "movie_norm", MAX_EDITS) >= 0)
 
 
 def _features(pairs: DataFrame) -> DataFrame:
-    longest = F.greatest(F.length("norm"), F.length("movie_norm"), F.lit(1))
-    return pairs.withColumns({
-        "norm_distance": F.levenshtein("norm", "movie_norm").cast("double") / longest,
-        "length_gap": F.abs(F.length("norm") - F.length("movie_norm")).cast("double") / longest,
-        "same_norm": (F.col("norm") == F.col("movie_norm")).cast("double"),
+    a, b = F.col("norm"), F.col("movie_norm")
+    longest = F.greatest(F.length(a), F.length(b), F.lit(1))
+    digits = [F.regexp_replace(x, "[^0-9]", "") for x in (a, b)]
+    rows = pairs.withColumns({
+        "norm_distance": F.levenshtein(a, b).cast("double") / longest,
+        "length_gap": F.abs(F.length(a) - F.length(b)).cast("double") / longest,
+        "digits_differ": (digits[0] != digits[1]).cast("double"),
+        "starts_differ": (F.left(a, F.lit(1)) != F.left(b, F.lit(1))).cast("double"),
     })
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+
+
+def _misspelt(movies: DataFrame) -> DataFrame:
+    """Right pairs: each movie's normal form with itself and with a letter lost, doubled,
+    replaced, and swapped with the next, at places drawn from a hash of the title."""
+    norm = F.col("movie_norm")
+
+    def at(seed: int) -> F.Column:
+        return (F.pmod(F.xxhash64(norm, F.lit(seed)), F.length(norm)) + 1).cast("int")
+
+    def typo(seed: int, middle, skipped: int) -> F.Column:
+        p = at(seed)
+        return F.concat(F.substr(norm, F.lit(1), p - 1), middle(p), F.substr(norm, p + skipped))
+
+    def letter(p: F.Column) -> F.Column:
+        return F.substr(norm, p, F.lit(1))
+
+    forms = F.array(
+        norm,
+        typo(1, lambda p: F.lit(""), 1),
+        typo(2, lambda p: F.concat(letter(p), letter(p)), 1),
+        typo(3, lambda p: F.char(F.lit(97) + F.pmod(F.xxhash64(norm), F.lit(26))), 1),
+        typo(4, lambda p: F.concat(letter(p + 1), letter(p)), 2),
+    )
+    return movies.filter(F.length(norm) > 1).select("movie_norm", F.explode(forms).alias("norm"), F.lit(1.0).alias("label"))
+
+
+def _neighbours(movies: DataFrame) -> DataFrame:
+    """Wrong pairs: different movies that follow each other in the alphabet."""
+    names = movies.groupBy("movie_norm").agg(F.min("imdb_id").alias("imdb_id"))
+    placed = number_rows(names, [F.col("movie_norm")], "place")
+    later = placed.select(F.col("movie_norm").alias("norm"), F.col("imdb_id").alias("later_id"), F.col("place").alias("later"))
+    steps = placed.withColumn("later", F.explode(F.array(F.col("place") + 1, F.col("place") + 2)))
+    return steps.join(later, "later").filter("imdb_id <> later_id").select("movie_norm", "norm", F.lit(0.0).alias("label"))
 
 
 def title_match_model(bronze_revenue: DataFrame, movies: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Best movie for each raw title whose key matches no movie: (title, title_key,
-    imdb_id, movie_title_key, probability); titles without a candidate above the
-    threshold are left out."""
+    imdb_id, movie_title_key, probability). Titles without a candidate of at least
+    ``threshold`` are left out; with fewer than two known movies there is nothing to learn
+    from, and no title is matched."""
     checkpoint_root(bronze_revenue.sparkSession)
+    known = (
+        movies.filter(F.col("imdb_id").isNotNull() & F.col("title").isNotNull())
+        .select("imdb_id", F.col("title_jk").alias("movie_key"), fuzzy_norm(F.col("title")).alias("movie_norm"))
+        .distinct().checkpoint()
+    )
     titles = (
         bronze_revenue.filter(F.col("title").isNotNull()).select("title").distinct()
         .withColumns({"key": title_key(F.col("title")), "norm": fuzzy_norm(F.col("title"))})
-        .checkpoint()
     )
-    known = (
-        movies.filter(F.col("imdb_id").isNotNull()).select("imdb_id", "title_jk", "title").distinct()
-        .withColumn("norm", fuzzy_norm(F.col("title")))
-        .checkpoint()
-    )
-    matched_keys = known.select(F.col("title_jk").alias("key")).distinct()
-    pairs = _features(_candidates(titles, known)).checkpoint()
-    # A candidate is right when it names a movie id the title's own key was answered with
-    # (another spelling of the same movie may have a movie row of its own).
-    own = known.select(F.col("title_jk").alias("key"), F.col("imdb_id").alias("own_id")).distinct()
-    train = (
-        pairs.join(matched_keys, "key", "left_semi")
-        .join(own, (pairs["key"] == own["key"]) & (pairs["imdb_id"] == own["own_id"]), "left")
-        .drop(own["key"])
-        .withColumn("label", F.col("own_id").isNotNull().cast("double"))
+    pairs = _candidates(titles, known).checkpoint()
+    # A matched title's candidate is wrong when it names a movie that its own key doesn't.
+    own = known.select(F.col("movie_key").alias("key"), "imdb_id").distinct()
+    matched = own.select("key").distinct()
+    mistaken = pairs.join(matched, "key", "left_semi").join(own, ["key", "imdb_id"], "left_anti").select(
+        "movie_norm", "norm", F.lit(0.0).alias("label")
     )
-    weights = fit_logistic(train, FEATURES)
-    unmatched = pairs.join(matched_keys, "key", "left_anti")
-    scored = unmatched.withColumn("probability", _probability(weights, FEATURES))
-    best = Window.partitionBy("title").orderBy(F.col("probability").desc(), F.col("imdb_id"))
-    return scored.filter(F.col("probability") >= threshold).withColumn("rank", F.row_number().over(best)).filter(
+    examples = _misspelt(known).unionByName(_neighbours(known)).unionByName(mistaken).distinct().checkpoint()
+    sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    scored = _features(pairs.join(matched, "key", "left_anti"))
+    if len(sizes) < 2:
+        scored = scored.filter("false").withColumn("score", F.lit(0.0))
+    else:
+        # Both classes weigh the same, whatever their sizes.
+        weight = F.when(F.col("label") == 1.0, 0.5 / sizes[1.0]).otherwise(0.5 / sizes[0.0]) * sum(sizes.values())
+        regression = LogisticRegression(weightCol="weight", regParam=0.001)
+        model = regression.fit(_features(examples).withColumn("weight", weight))
+        scored = model.transform(scored).withColumn("score", vector_to_array("probability")[1])
+    best = Window.partitionBy("title").orderBy(F.col("score").desc(), "imdb_id", "movie_key")
+    return scored.filter(F.col("score") >= threshold).withColumn("rank", F.row_number().over(best)).filter(
         "rank = 1"
     ).select(
         "title", F.col("key").alias("title_key"), "imdb_id", F.col("movie_key").alias("movie_title_key"),
-        "probability",
+        F.col("score").alias("probability"),
     )
-
-
-def _probability(weights: list[float], features: list[str]) -> F.Column:
-    z = F.lit(weights[0])
-    for w, name in zip(weights[1:], features):
-        z = z + F.lit(w) * F.col(name)
-    return 1 / (1 + F.exp(-z))
-
-
-def fit_logistic(
-    train: DataFrame, features: list[str], steps: int = 12, l2: float = 0.01
-) -> list[float]:
-    """Intercept and feature weights of an L2-regularised logistic regression of
-    ``label`` on ``features`` by Newton steps; each step is one aggregate of the gradient
-    and Hessian over ``train``. Classes are weighted equally, so rare positives are not
-    drowned by negatives."""
-    import numpy as np
-
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return [math.inf if counts.get(1.0) else -math.inf] + [0.0] * len(features)
-    balance = F.when(F.col("label") == 1.0, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0])
-    data = train.select("label", *features).withColumn("w", balance).checkpoint()
-    xs = [F.lit(1.0)] + [F.col(f) for f in features]
-    k = len(xs)
-    weights = np.zeros(k)
-    for _ in range(steps):
-        p = _probability(list(weights), features)
-        err = (p - F.col("label")) * F.col("w")
-        curve = p * (1 - p) * F.col("w")
-        sums = [F.sum(err * x) for x in xs]
-        sums += [F.sum(curve * xs[i] * xs[j]) for i in range(k) for j in range(i, k)]
-        row = data.agg(*sums).first()
-        grad = np.array(row[:k]) + l2 * np.r_[0.0, weights[1:]]
-        hess = np.zeros((k, k))
-        it = iter(row[k:])
-        for i in range(k):
-            for j in range(i, k):
-                hess[i, j] = hess[j, i] = next(it)
-        hess += l2 * np.diag(np.r_[0.0, np.ones(k - 1)]) + 1e-9 * np.eye(k)
-        step = np.linalg.solve(hess, grad)
-        weights = weights - step
-        if np.max(np.abs(step)) < 1e-6:
-            break
-    return [float(w) for w in weights]
