@@ -25,6 +25,7 @@ from .plans import (
     gold,
     lookup_reports,
     matching,
+    silver,
     titles,
 )
 from . import refresh
@@ -71,6 +72,7 @@ def star(spark: SparkSession, folder: str) -> Star:
         root = scratch_folder(spark, "star")
         wh = Warehouse(spark, root)
         refresh.refresh(wh, *_inputs(spark, folder), batch="000001", loaded_at=replay_time(spark, folder))
+        refresh.publish_views(wh)
         _BUILT[key] = root
     wh = Warehouse(spark, root)
     return Star(*(wh.read_or_empty(t) for t in Star.__dataclass_fields__))
@@ -90,9 +92,11 @@ def star_plan(spark: SparkSession, folder: str) -> Star:
 
 
 def load_revenue_files(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze.load_revenue_files(
-        feed.landed_files(spark, folder), feed.revenue_records(spark, folder)
-    )
+    """The bronze revenue table after one load into a new warehouse, which also holds the
+    ledger of loaded versions and the quarantine of rejected records."""
+    wh = Warehouse(spark, scratch_folder(spark, "load"))
+    refresh.load_records(wh, feed.landed_files(spark, folder), feed.revenue_records(spark, folder))
+    return wh.read_or_empty("bronze_revenue")
 
 
 def rejected_feed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +114,10 @@ def stop_at_quota(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_lookup_hits(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze.store_lookup_hits(feed.lookup_log(spark, folder))
+    """The bronze metadata table after the logged answers were stored in a new warehouse."""
+    wh = Warehouse(spark, scratch_folder(spark, "answers"))
+    refresh.store_answers(wh, feed.lookup_log(spark, folder))
+    return wh.read_or_empty("bronze_metadata")
 
 
 def successful_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,11 +141,13 @@ def silver_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_movies(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).silver_movies
+    answers = bronze.store_lookup_hits(feed.lookup_log(spark, folder))
+    return silver.silver_movies(answers, loaded_at=replay_time(spark, folder))
 
 
 def silver_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).silver_ratings
+    answers = bronze.store_lookup_hits(feed.lookup_log(spark, folder))
+    return silver.silver_ratings(answers, loaded_at=replay_time(spark, folder))
 
 
 def enriched_revenue(spark: SparkSession, folder: str) -> DataFrame:

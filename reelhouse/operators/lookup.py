@@ -18,7 +18,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "worker int, seq int, title string, requested_at timestamp, status int, body string"
@@ -117,17 +117,13 @@ def http_fetch(
     return fetch
 
 
-def with_run(log_rows: DataFrame, run_id: int, first_request_id: int = 1) -> DataFrame:
-    """Log rows stamped with their run and numbered request ids from ``first_request_id``.
-
-    The numbering window spans one run's requests, which are bounded by the titles still
-    pending, not by the feed. It is deliberately a single window: range-partitioned
-    numbering would sample its input in a separate job, and every evaluation of
-    ``log_rows`` sends the requests again.
-    """
-    number = F.row_number().over(Window.orderBy("worker", "seq"))
+def with_run(log_rows: DataFrame, run_id: int, first_request_id: int = 1, workers: int = 4) -> DataFrame:
+    """Log rows stamped with their run and a request id of their own, from
+    ``first_request_id`` on. The id follows from the worker and its ``seq``, so no answer has
+    to be moved or sorted; ids that a stopped worker didn't reach stay unused."""
+    number = (F.col("seq").cast("bigint") - 1) * workers + F.col("worker")
     return log_rows.select(
-        (F.lit(first_request_id - 1) + number).cast("bigint").alias("request_id"),
+        (F.lit(first_request_id) + number).cast("bigint").alias("request_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
         "worker", "seq", "title", "requested_at", "status", "body",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.dates import iso_year
 from ..functions.text import trim_spaces
-from ..operators.ordering import rank_by
+from ..operators.ordering import magnitude_bucket, rank_by
 
 
 def facts_with_movies(fact: DataFrame, dim_movie: DataFrame, cols: list[str]) -> DataFrame:
@@ -304,16 +304,55 @@ def distributor_year_rollup(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
 
 def revenue_quantiles(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
     """Exact median and 90th percentile (linear interpolation) of fact revenue per
-    distributor. Spark's exact percentile keeps a count per distinct value, merged across
-    tasks, so memory follows distinct revenues, not rows."""
-    f = facts_with_movies(fact, dim_movie, ["distributor"])
-    return f.groupBy("distributor").agg(
-        F.count("*").alias("facts"),
-        F.percentile(F.col("revenue").cast("double"), 0.5).alias("p50"),
-        F.percentile(F.col("revenue").cast("double"), 0.9).alias("p90"),
+    distributor; without any revenue they are NULL.
+
+    Facts are counted per distinct revenue, and those counts per magnitude bucket, which are
+    few. The bucket counts tell which buckets hold the wanted positions, and only these are
+    sorted, each on its own; no task needs all revenues of a distributor.
+    """
+    counts = (
+        facts_with_movies(fact, dim_movie, ["distributor"])
+        .groupBy("distributor", "revenue").agg(F.count("*").alias("n"))
+        .withColumn("bucket", magnitude_bucket(F.col("revenue")))
+    )
+    per = counts.groupBy("distributor").agg(
+        F.sum("n").alias("facts"),
+        F.sum(F.when(F.col("revenue").isNotNull(), F.col("n"))).alias("valued"),
         F.min("revenue").alias("min_revenue"),
         F.max("revenue").alias("max_revenue"),
     )
+    whole = Window.partitionBy("distributor")
+    before = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    places = {"p50": 0.5 * (F.col("valued") - 1), "p90": 0.9 * (F.col("valued") - 1)}
+    wanted = F.array(*[end(place).cast("bigint") for place in places.values() for end in (F.floor, F.ceil)])
+    buckets = (
+        counts.filter("revenue is not null").groupBy("distributor", "bucket").agg(F.sum("n").alias("in_bucket"))
+        .withColumns({"first": F.coalesce(F.sum("in_bucket").over(before), F.lit(0)), "valued": F.sum("in_bucket").over(whole)})
+        .filter(F.exists(wanted, lambda k: (k >= F.col("first")) & (k < F.col("first") + F.col("in_bucket"))))
+        .select(F.col("distributor").alias("of"), F.col("bucket").alias("in"), "first", "valued")
+    )
+    inside = Window.partitionBy("distributor", "bucket").orderBy("revenue")
+    located = counts.join(
+        buckets, F.col("distributor").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in"))
+    ).withColumn("last", F.col("first") + F.sum("n").over(inside))
+
+    def value_at(place: F.Column) -> F.Column:
+        holds = (place >= F.col("last") - F.col("n")) & (place < F.col("last"))
+        return F.max(F.when(holds, F.col("revenue").cast("double")))
+
+    found = located.groupBy(F.col("distributor").alias("of")).agg(*[
+        value_at(end(place)).alias(f"{name}_{side}")
+        for name, place in places.items()
+        for side, end in (("low", F.floor), ("high", F.ceil))
+    ])
+    return per.join(found, F.col("distributor").eqNullSafe(F.col("of")), "left").select(
+        "distributor", "facts",
+        *[
+            (F.col(f"{name}_low") + (F.col(f"{name}_high") - F.col(f"{name}_low")) * (place - F.floor(place))).alias(name)
+            for name, place in places.items()
+        ],
+        "min_revenue", "max_revenue",
+    )
 
 
 def revenue_date_gaps(days: DataFrame) -> DataFrame:

@@ -140,12 +140,16 @@ def rank_order() -> list[F.Column]:
     return [F.col("revenue_rank").asc()] + [F.col(c).asc_nulls_last() for c in schemas.RANKING_GROUP]
 
 
-def movie_ranking(fact: DataFrame, movies: DataFrame) -> DataFrame:
-    """The ranking view: rank = 1 + number of groups with a larger total (ties share a
-    rank and leave a gap), ordered by rank then the six attributes, NULLs last.
+def ranked(stats: DataFrame) -> DataFrame:
+    """The ranking of ``movie_stats``: rank = 1 + number of groups with a larger total (ties
+    share a rank and leave a gap), ordered by rank then the six attributes, NULLs last.
 
-    The rank is computed over the distinct totals, range-partitioned, never in one task.
+    ``stats`` is read three times, so pass a saved table where the facts are many.
     """
-    stats = movie_stats(fact, movies)
-    ranked = rank_by(stats, "total_revenue", "revenue_rank")
-    return ranked.select(*schemas.RANKING.fieldNames()).orderBy(*rank_order())
+    rows = rank_by(stats, "total_revenue", "revenue_rank")
+    return rows.select(*schemas.RANKING.fieldNames()).orderBy(*rank_order())
+
+
+def movie_ranking(fact: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ranking as a lazy plan over the tables, which a view needs."""
+    return ranked(movie_stats(fact, movies))

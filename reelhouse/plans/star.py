@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ..session import checkpoint_root
 from . import bronze, gold, silver
 
 
@@ -32,7 +33,9 @@ class Star:
 
     @property
     def ranking(self) -> DataFrame:
-        return gold.movie_ranking(self.fact_daily_revenue, self.dim_movie)
+        """The movie ranking; the facts are read once, for the saved statistics per group."""
+        checkpoint_root(self.dim_movie.sparkSession)
+        return gold.ranked(gold.movie_stats(self.fact_daily_revenue, self.dim_movie).checkpoint())
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.__dataclass_fields__}

@@ -77,6 +77,20 @@ def _load_landing(wh: Warehouse, batch: str, root: str, multi_line: bool) -> Non
     wh.write_all([("bronze_revenue", rows), ("ledger", ledger_rows), ("quarantine", rejected)], batch)
 
 
+def load_records(wh: Warehouse, files: DataFrame, records: DataFrame) -> None:
+    """The load stage alone, from recorded file versions and their records."""
+    batch = wh.next_batch_for(next_batch_id(wh), "load")
+    _load(wh, batch, files, records, cutoff=None)
+    wh.mark_stage(batch, "load")
+
+
+def store_answers(wh: Warehouse, log: DataFrame) -> None:
+    """The lookup stage alone, from logged answers."""
+    batch = wh.next_batch_for(next_batch_id(wh), "lookup")
+    _lookup(wh, batch, log)
+    wh.mark_stage(batch, "lookup")
+
+
 def load_landing(wh: Warehouse, root: str, multi_line: bool = False) -> None:
     """The load stage alone: new CSV files under ``root`` into bronze revenue, the ledger and
     the quarantine table."""
@@ -90,8 +104,10 @@ def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int) ->
     pending = bronze.pending_titles(
         wh.read_or_empty("bronze_revenue"), wh.read_or_empty("bronze_metadata")
     ).select("title")
-    first_id = wh.count("lookup_log") + 1
-    wh.write("lookup_log", lookup.with_run(lookup.lookup_titles(pending, fetch, workers), run_id, first_id), batch)
+    asked = wh.read("lookup_log")
+    first_id = 1 if asked is None else asked.agg(F.max("request_id")).first()[0] + 1
+    answers = lookup.with_run(lookup.lookup_titles(pending, fetch, workers), run_id, first_id, workers)
+    wh.write("lookup_log", answers, batch)
     answers = wh.read("lookup_log", pending=[batch])
     run_answers = answers.filter(F.col("run_id") == F.lit(run_id)) if answers is not None else None
     hits = bronze.store_lookup_hits(run_answers, wh.read("bronze_metadata")) if run_answers is not None else None

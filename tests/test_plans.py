@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
+from reelhouse.plans import titles
 from reelhouse.sources import feed
 
 NO_PAIRS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -38,3 +39,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(run_id), EqualTo(run_id,3)]" in plan
     assert "ReadSchema: struct<request_id:bigint,run_id:bigint,body:string>" in plan
+
+
+def test_ranking_reads_saved_statistics_only(spark, small):
+    assert "fact_daily_revenue" not in physical(jobs.movie_ranking(spark, small))
+
+
+def test_common_beginnings_give_few_candidates(spark):
+    # Made-up titles that share their first word and length.
+    words = spark.range(2000).select(F.concat(F.lit("the "), F.left(F.md5(F.col("id").cast("string")), F.lit(8))).alias("norm"))
+    index = words.select(F.col("norm").alias("a"), F.inline(titles.index_keys(F.col("norm"))))
+    probe = words.select(F.col("norm").alias("b"), F.inline(titles.probe_keys(F.col("norm"))))
+    assert index.join(probe, ["len", "pair", "pieces"]).filter("a < b").count() < 2000 * 2000 / 50
