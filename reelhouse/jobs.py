@@ -173,6 +173,11 @@ def movie_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return star(spark, folder).ranking
 
 
+def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return gold.star_integrity_check(s.fact_daily_revenue, s.dim_date, s.dim_movie)
+
+
 def distributor_per_title(spark: SparkSession, folder: str) -> DataFrame:
     return gold.distributor_per_title(star(spark, folder).silver_revenue)
 

@@ -50,22 +50,25 @@ def is_late(date_col: str = "date", landed_col: str = "modified_at") -> F.Column
 def feed_quality_by_file(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file version (header-only files included with zeros): records, accepted and
     rejected records, missing ids, exactly repeated lines and late records."""
-    typed = bronze.typed_records(files, records)
+    # Equal lines are counted first and typed once; their count is their weight.
+    typed = bronze.typed_records(files, records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
+
+    def copies(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    accepted = F.col("reason").isNull()
     per_file = typed.groupBy("file_id").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-        F.count_if(
-            F.col("reason").isNull() & F.coalesce(is_late("_typed_date"), F.lit(False))
-        ).alias("late_records"),
+        F.sum("copies").alias("records"),
+        copies(accepted).alias("accepted"),
+        copies(~accepted).alias("rejected"),
+        copies(F.col("id").isNull()).alias("null_ids"),
+        copies(accepted & F.coalesce(is_late("_typed_date"), F.lit(False))).alias("late_records"),
+        F.count("*").alias("distinct_rows"),
     )
-    distinct_rows = records.distinct().groupBy("file_id").agg(F.count("*").alias("distinct_rows"))
     zero = F.lit(0).cast("bigint")
     return (
         files.select("file_id", "path")
         .join(per_file, "file_id", "left")
-        .join(distinct_rows, "file_id", "left")
         .select(
             "file_id",
             "path",

@@ -6,6 +6,8 @@ movie arrives late is back-filled by the next run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,3 +155,33 @@ def ranked(stats: DataFrame) -> DataFrame:
 def movie_ranking(fact: DataFrame, movies: DataFrame) -> DataFrame:
     """The ranking as a lazy plan over the tables, which a view needs."""
     return ranked(movie_stats(fact, movies))
+
+
+def star_integrity_check(fact: DataFrame, dates: DataFrame, movies: DataFrame) -> DataFrame:
+    """(check_name, value): facts without a date or movie row, keys held by several movie
+    rows, and what the ranking's totals miss of the facts' revenue. All are 0 in a sound
+    star, except for repeated_imdb_ids: a title spelled several ways has as many movie rows.
+    """
+
+    def orphans(name: str, key: str, dimension: DataFrame) -> DataFrame:
+        return fact.join(dimension.select(key), key, "left_anti").agg(F.count("*").alias("value")).withColumn("check_name", F.lit(name))
+
+    def repeated(name: str, key: str) -> DataFrame:
+        rows = movies.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1")
+        return rows.agg(F.count("*").alias("value")).withColumn("check_name", F.lit(name))
+
+    totals = fact.select(F.col("revenue").cast(schemas.TOTAL).alias("part")).unionByName(
+        movie_stats(fact, movies).select((-F.col("total_revenue")).alias("part"))
+    )
+    difference = totals.agg(F.coalesce(F.sum("part"), F.lit(0)).alias("value")).withColumn(
+        "check_name", F.lit("fact_minus_ranking_total")
+    )
+    checks = [
+        orphans("fact_orphan_dates", "date_key", dates),
+        orphans("fact_orphan_movies", "movie_key", movies),
+        repeated("repeated_movie_keys", "movie_key"),
+        repeated("repeated_imdb_ids", "imdb_id"),
+        difference,
+    ]
+    rows = [c.select("check_name", F.col("value").cast("decimal(38,0)").alias("value")) for c in checks]
+    return reduce(DataFrame.unionByName, rows)

@@ -294,3 +294,18 @@ UNION ALL SELECT 'dim_movie', count(*) FROM dim_movie
 UNION ALL SELECT 'dim_date', count(*) FROM dim_date
 UNION ALL SELECT 'fact_daily_revenue', count(*) FROM fact
 """
+
+STAR_INTEGRITY_CHECK_SQL = STAR_CTES + """
+SELECT check_name, CAST(value AS DECIMAL(38,0)) AS value FROM (
+  SELECT 'fact_orphan_dates' AS check_name, (SELECT count(*) FROM fact
+    WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = fact.date_key)) AS value
+  UNION ALL SELECT 'fact_orphan_movies', (SELECT count(*) FROM fact
+    WHERE NOT EXISTS (SELECT 1 FROM dim_movie m WHERE m.movie_key = fact.movie_key))
+  UNION ALL SELECT 'repeated_movie_keys',
+    (SELECT count(movie_key) - count(DISTINCT movie_key) FROM dim_movie)
+  UNION ALL SELECT 'repeated_imdb_ids', (SELECT count(*) FROM (
+    SELECT imdb_id FROM dim_movie WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_minus_ranking_total',
+    (SELECT coalesce(sum(revenue), 0) FROM fact) - (SELECT coalesce(sum(total_revenue), 0) FROM ranking)
+)
+"""

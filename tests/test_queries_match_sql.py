@@ -18,7 +18,7 @@ CORE = [
     "store_lookup_hits", "successful_payloads", "lookup_summary", "pending_titles",
     "silver_revenue", "silver_movies", "silver_ratings", "enriched_revenue", "dim_movie",
     "dim_date", "fact_daily_revenue", "movie_ranking", "distributor_per_title", "top_movies",
-    "ranking_kpis", "distributor_options",
+    "ranking_kpis", "distributor_options", "star_integrity_check",
 ]
 REPORTS = [
     "latest_file_versions", "feed_quality_by_file", "conflicting_revenue_ids",
