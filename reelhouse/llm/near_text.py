@@ -4,13 +4,14 @@
    Equal sets collapse to one node, so thousands of copies cost one row from then on.
 2. Signatures are cut into bands. Sets that share a band are candidates; each band's
    members are linked to its smallest one and the links are closed into candidate groups.
-3. Inside a candidate group every pair is compared on full sets. A large group is dealt
-   into blocks, and each pair of blocks is one unit of work, so no task holds more than
-   two blocks. A unit returns a spanning forest of its links, never the pairs.
+3. Candidate groups are compared on full sets until every pair is either compared or known
+   to be in one component. A large group is dealt into blocks, and a pair of blocks is one
+   unit of work, so no task holds more than two blocks. A unit returns a spanning forest of
+   its links, never the pairs.
 4. The forests are joined into components (union-find as star contraction).
 
 With similarity 0.75 a pair misses all bands with a probability under 0.0002; links inside
-a group are complete, because all its pairs are compared.
+a group are never missed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_roots
@@ -144,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = component_roots(
         banded.join(shared.select("band", "dst"), "band").select(F.col("digest").alias("src"), "dst")
     )
-    links = component_roots(_verified(source, nodes, groups))
+    links = _linked(source, nodes, groups)
     least = (
         nodes.join(links, nodes.digest == links.node, "left")
         .select("digest", "label", F.coalesce("root", "digest").alias("root"))
@@ -159,25 +160,63 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def _verified(source: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (src, dst) between sets of one candidate group, confirmed on full sets."""
+def _linked(source: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, root) of the sets of candidate groups that are joined by links confirmed on full sets.
+
+    The members of a large group are first compared with its first block alone. Near copies
+    are mostly joined by then, and pairs inside one component need no more comparing. Only
+    sets outside the group's largest component meet the whole group, so the work grows with
+    the group's size and not with its square.
+    """
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    placed = (
-        groups.join(blocks, "root")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .join(nodes.select(F.col("digest").alias("node"), "id", "text_key"), "node")
+    dealt = groups.join(blocks, "root").withColumn("block", _block("blocks"))
+    first = component_roots(
+        _links(source, nodes, dealt.withColumn("partners", F.when(F.col("block") == 0, F.col("blocks")).otherwise(1)))
+    )
+    rest = (
+        dealt.filter("block > 0")
+        .select("root", "node")
+        .join(first.withColumnRenamed("root", "found"), "node", "left")
+        .withColumn("found", F.coalesce("found", "node"))
+    )
+    parts = rest.groupBy("root", "found").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("root").agg(F.max_by("found", F.struct("n", "found")).alias("main"), F.max("n").alias("n"), F.sum("n").alias("all"))
+    left = saved(
+        largest.filter("n < all").select(
+            "root", "main", F.ceil((F.col("all") - F.col("n")) / BLOCK_SETS).cast("int").alias("apart"), F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("joined")
+        ),
+        "unfinished-groups",
+    )
+    if left.isEmpty():
+        return first
+    inside = F.col("found") == F.col("main")
+    dealt = rest.join(left, "root").select(
+        "root", "node",
+        F.when(inside, F.col("apart") + _block("joined")).otherwise(_block("apart")).alias("block"),
+        F.when(inside, F.col("apart")).otherwise(F.col("apart") + F.col("joined")).alias("partners"),
     )
+    known = first.select(F.col("node").alias("src"), F.col("root").alias("dst"))
+    return component_roots(known.unionByName(_links(source, nodes, dealt)))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _links(source: DataFrame, nodes: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Links (src, dst) among ``dealt`` (root, node, block, partners): a set meets the group's first ``partners`` blocks."""
+    placed = dealt.join(nodes.select(F.col("digest").alias("node"), "id", "text_key"), "node")
     wanted = placed.select(F.col("id").alias("rep_id"), F.col("text_key").alias("rep_key"))
     texts = source.join(
         wanted, source.id.eqNullSafe(wanted.rep_id) & (source.text_key == wanted.rep_key), "left_semi"
     ).select("text")
     sets = texts.mapInArrow(_sets, "digest long, shingles array<long>").dropDuplicates(["digest"])
     pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
+        F.sequence(F.lit(0), F.col("partners") - 1),
         lambda other: F.struct(F.least("block", other).alias("lo"), F.greatest("block", other).alias("hi")),
     )
     units = (
-        sets.join(placed.select(F.col("node").alias("digest"), "root", "block", "blocks"), "digest")
+        sets.join(placed.select(F.col("node").alias("digest"), "root", "block", "partners"), "digest")
         .select("digest", "shingles", "root", F.explode(pairs).alias("unit"))
     )
     return units.groupBy("root", "unit").applyInArrow(_link_unit, "src long, dst long")
