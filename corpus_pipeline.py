@@ -8,7 +8,7 @@ executor repeats a part of one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.language import fit_language_model, keep_identified
@@ -30,12 +30,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of every group of near copies: the one with the smallest id."""
-    removed = near_duplicate_groups(docs).filter("not kept").select(F.col("doc_id").alias("removed_id")).distinct()
-    kept = docs.join(removed, docs.doc_id.eqNullSafe(removed.removed_id), "left_anti")
-    # Rows that repeat an id are copies too; a window over the id keeps the first.
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    return kept.withColumn("__copy", F.row_number().over(first)).filter("__copy = 1").drop("__copy")
+    """Keeps one document of every group of near copies: the one with the smallest id.
+
+    Ids may be null or repeated, so rows are told apart by a key that is written with them.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "document-rows")
+    groups = near_duplicate_groups(rows, id_col="__row").select("__row", "component_id")
+    # False sorts before true: a null id stays only if its group has no other.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
