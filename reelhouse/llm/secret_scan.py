@@ -4,11 +4,14 @@ One automaton made of all rules (automaton.py) reads each byte once and reports
 rule's prefix and the first bytes of its tail end. For those few places a reversed automaton
 of the rule finds the match's start, and the tail is followed to its end. Matches of a rule
 don't overlap; the leftmost comes first.
+
+A private key is found by its header line; its span goes on through the key itself.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -46,6 +49,22 @@ RULES = (
 #: The kinds whose spans make up the base result.
 BASE_KINDS = ("assign", "access", "hex")
 
+#: A private key from its header on. Between the lines there may be indents, quotation marks and
+#: escaped line breaks, as in mails, source code and JSON. Without an END line the key goes on as
+#: long as full lines follow, and through one shorter last line.
+PRIVATE_KEY = re.compile(
+    rb"""
+    -----BEGIN\ [A-Z0-9\ ]*?PRIVATE\ KEY[A-Z\ ]*+-----
+    (?: (?:\\[nr]|[\r\n])++ [\ \t>]*+ [A-Za-z][A-Za-z0-9-]*+:\ (?:[^\r\n\\]|\\[^nr])*+ )*+   # such as DEK-Info
+    (?:
+        (?: \\[nrt] | [\s"'`,>|\\] | [A-Za-z0-9+/=] )*+ -----END\ [A-Z0-9\ ]*+-----
+      | (?: (?:\\[nrt]|[\s"'`,>|\\])++ [A-Za-z0-9+/=]{20,}+ )++
+        (?: (?:\\[nr]|[\r\n])++ [\ \t>]*+ [A-Za-z0-9+/=]++ (?=[\s"'\\]|\Z) )?+
+    )?+
+    """,
+    re.VERBOSE,
+)
+
 
 @cache
 def _compiled():
@@ -98,6 +117,8 @@ def secret_spans(data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int,
                 continue
             done = end = _run_end(inside[k], data, at, int(offsets[t + 1]))
             tail = end - at + rule.trigger - 1
+            if rule.name == "private_key" and (key := PRIVATE_KEY.match(data, start, int(offsets[t + 1]))):
+                done = end = max(end, key.end())
             if tail >= rule.min_tail and end - start >= rule.min_length:
                 out[t].append((start, k, end))
     for t, spans in enumerate(out):
