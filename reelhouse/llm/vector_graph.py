@@ -7,8 +7,9 @@
 3. In every unit each node is searched for on the joined graph: a greedy walk from the unit's
    medoids, then an expansion over all nodes within the range, starting from where the walk
    ended and from the node itself. Each link found is computed in double precision.
-4. The links of a bounded sample of nodes are audited against all vectors. If too many are
-   missing, the search is repeated with more overlap.
+4. A bounded sample of nodes is compared with all vectors. If too many links are missing, over
+   all links or for the average node that has any, the search is repeated with more overlap.
+   The average counts every node alike, so one huge group can't hide the lost links of others.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ CANDIDATES = 64
 PRUNE = 1.2
 MEDOIDS = 4
 AUDITED = 64
+#: Nodes drawn at random for the average node's recall; many of them may have no links.
+DRAWN = 4096
 LEAST_RECALL = 0.95
 
 
@@ -168,7 +172,7 @@ def links_on_graph(v: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _search(table: pa.Table) -> pa.Table:
-    """Per node the copies it links with, counted in one unit per pair, and a spanning forest."""
+    """Per node the copies and the nodes it links with, counted in one unit per pair, and a spanning forest."""
     nodes, copies, blocks = (table[c].to_numpy() for c in ("node", "copies", "block"))
     shard = table["shard"][0].as_py()
     lo, hi = table["unit"][0].as_py().values()
@@ -187,6 +191,7 @@ def _search(table: pa.Table) -> pa.Table:
     common = np.where((shards[a][:, :, None] == shards[b][:, None, :]).any(axis=2), shards[a], np.iinfo(np.int32).max).min(axis=1)
     first = (common == shard) & ((blocks[a] != blocks[b]) | (blocks[a] == lo) & (lo == hi))
     links = np.bincount(a[first], weights=copies[b[first]], minlength=len(nodes)).astype(np.int64)
+    others = np.bincount(a[first], minlength=len(nodes))
     roots = np.arange(len(nodes))
     while True:
         lower = roots.copy()
@@ -195,7 +200,7 @@ def _search(table: pa.Table) -> pa.Table:
         if (lower == roots).all():
             break
         roots = lower
-    return pa.table({"node": nodes, "links": links, "root": nodes[roots]})
+    return pa.table({"node": nodes, "links": links, "others": others, "root": nodes[roots]})
 
 
 def _searched(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
@@ -203,28 +208,42 @@ def _searched(nodes: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
     keys = ["shard", "unit"]
     built = units.select("node", "v", *keys).groupBy(keys).applyInArrow(_build, "node long, near array<long>")
     joined = built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    return saved(units.join(joined, "node").groupBy(keys).applyInArrow(_search, "node long, links long, root long"), "vector-links")
+    return saved(units.join(joined, "node").groupBy(keys).applyInArrow(_search, "node long, links long, others long, root long"), "vector-links")
 
 
 def _recall(nodes: DataFrame, counted: DataFrame) -> float:
-    """The share of a sample's true links, found by comparing it with all nodes, that was counted."""
-    sample = nodes.join(counted, "node").orderBy(F.desc("links"), F.xxhash64("node")).limit(AUDITED // 2).unionByName(
-        nodes.join(counted, "node").orderBy(F.xxhash64("node")).limit(AUDITED // 2)
-    ).select("node", "v", "links").toArrow().to_pandas()
+    """The share of true links that was counted, found by comparing a sample with all nodes.
+
+    The lower one of two figures: over all links of a few nodes, half of them the most linked
+    ones, and the mean over randomly drawn nodes that have links, with copies counted once.
+    """
+    known = nodes.join(counted, "node").select("node", "copies", "v", "links", "others")
+    most = known.orderBy(F.desc("links"), F.xxhash64("node")).limit(AUDITED // 2).toArrow().to_pandas()
+    drawn = known.orderBy(F.xxhash64("node"), "node").limit(DRAWN).toArrow().to_pandas()
+    sample = pd.concat([most, drawn], ignore_index=True)
     asked = np.array(sample["v"].tolist())
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(asked), dtype=np.int64)
+        links, others = np.zeros((2, len(asked)), dtype=np.int64)
         for batch in batches:
-            if batch.num_rows:
-                total += ((asked @ _rows(batch["v"]).T >= COSINE) * batch["copies"].to_numpy()).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), pa.array(total)], names=["i", "links"])
-
-    true = nodes.select("v", "copies").mapInArrow(compared, "i long, links long").groupBy("i").agg(F.sum("links").alias("links")).toArrow().to_pandas()
-    own = nodes.join(F.broadcast(nodes.sparkSession.createDataFrame(sample[["node"]])), "node").select("node", "copies").distinct().toArrow().to_pandas()
-    copies = dict(zip(own["node"], own["copies"]))
-    true = true.sort_values("i")["links"].to_numpy() - sample["node"].map(copies).to_numpy()
-    return float(sample["links"].sum() / true.sum()) if true.sum() else 1.0
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                close = asked @ _rows(part["v"]).T >= COSINE
+                links += close @ part["copies"].to_numpy()
+                others += close.sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked))), pa.array(links), pa.array(others)], names=["i", "links", "others"])
+
+    true = (
+        nodes.select("v", "copies").mapInArrow(compared, "i long, links long, others long")
+        .groupBy("i").agg(F.sum("links").alias("links"), F.sum("others").alias("others")).toArrow().to_pandas().sort_values("i")
+    )
+    # Every node is close to itself.
+    links, others = true["links"].to_numpy() - sample["copies"].to_numpy(), true["others"].to_numpy() - 1
+    few = slice(0, len(most) + AUDITED // 2)
+    pooled = sample["links"][few].sum() / links[few].sum() if links[few].sum() else 1.0
+    linked = (others > 0) & (np.arange(len(sample)) >= len(most))
+    mean = (sample["others"][linked] / others[linked]).mean() if linked.any() else 1.0
+    return float(min(pooled, mean))
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -247,7 +266,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     overlap = OVERLAP
     while True:
         found = _searched(nodes, centres, overlap)
-        counted = found.groupBy("node").agg(F.sum("links").alias("links"))
+        counted = found.groupBy("node").agg(F.sum("links").alias("links"), F.sum("others").alias("others"))
         if overlap >= len(centres) or _recall(nodes, counted) >= LEAST_RECALL:
             break
         overlap *= 2

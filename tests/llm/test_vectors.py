@@ -44,6 +44,22 @@ def test_links_and_components(vectors):
     assert all(got[i].component_id == got[0].component_id for i in range(500, 520))
 
 
+def test_pairs_beside_a_large_group(spark, monkeypatch):
+    """Lone pairs keep their links although nearly all links belong to one large group."""
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 8)
+    draw = np.random.default_rng(9)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    group = unit(draw.normal(size=(1, 64))) + 0.02 * draw.normal(size=(400, 64))
+    left = unit(draw.normal(size=(500, 64)))
+    aside = draw.normal(size=(500, 64))
+    aside = unit(aside - (aside * left).sum(axis=1, keepdims=True) * left)
+    right = 0.92 * left + np.sqrt(1 - 0.92**2) * aside
+    rows = enumerate(np.concatenate([group, left, right]).tolist())
+    table = spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in vector_graph.near_duplicate_vectors(table).collect()}
+    assert sum(got[900 + i] == got[400 + i] for i in range(500)) >= 0.95 * 500
+
+
 def test_empty_table(vectors):
     assert vector_graph.near_duplicate_vectors(vectors.limit(0)).count() == 0
     assert ball_tree.top_inner_products(vectors.limit(0), vectors.limit(0)).count() == 0
