@@ -12,6 +12,9 @@ prior's strength comes from how much groups differ (empirical Bayes). The group
 plain grouped aggregations, combined before the shuffle.
 
 The final probability adds the evidence and the site's log-odds relative to the global rate.
+
+Toxicity also decides on its own: a text goes if its calibrated probability of being toxic is
+above a threshold chosen on labels that the fit hasn't seen, however good its site is.
 """
 
 from __future__ import annotations
@@ -31,9 +34,10 @@ from .storage import saved
 BUCKETS = 1 << 18
 #: Labelled rows that the classifier is fitted on.
 SAMPLE_ROWS = 12_000
-#: Step size and sparsity penalty of the votes' fit.
-STEP, SPARSITY = 0.05, 0.5
-#: A document goes only if it is rather surely bad: kept from this probability of being good.
+#: Step size and sparsity penalty of the votes' fit, for low quality and for toxicity. A toxic text
+#: is told by few words, so all others must stay silent, or a long text drowns them out.
+FITS = ((0.05, 0.5), (0.2, 5.0))
+#: A document that isn't toxic goes only if it is rather surely bad: kept from this probability of being good.
 KEEP_FROM = 0.2
 #: How much of the site's log-odds a single document may inherit.
 SITE_WEIGHT = 1.0
@@ -83,11 +87,14 @@ class QualityModel:
     votes: np.ndarray
     scale: np.ndarray
     offset: np.ndarray
+    #: Texts whose probability of being toxic is above this one go.
+    toxic_above: float = 0.5
 
-    def good(self, buckets: np.ndarray) -> float:
-        """The probability that a text with these features is neither low nor toxic."""
+    def judge(self, buckets: np.ndarray) -> tuple[float, bool]:
+        """The probability that a text with these features is neither low nor toxic, and whether it counts as toxic."""
         bad = self.scale * self.votes[buckets].sum(axis=0) + self.offset
-        return float(np.prod(1 / (1 + np.exp(np.clip(bad, -30, 30)))))
+        fine = 1 / (1 + np.exp(np.clip(bad, -30, 30)))
+        return float(np.prod(fine)), bool(1 - fine[1] > self.toxic_above)
 
 
 def _calibrate(votes: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
@@ -104,6 +111,18 @@ def _calibrate(votes: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.0) / spread, float(w[1])
 
 
+def best_threshold(probabilities: np.ndarray, truth: np.ndarray) -> float:
+    """Where the share of true rows above exceeds the share of false rows above by most."""
+    if truth.all() or not truth.any():
+        return 0.5
+    values, place = np.unique(probabilities, return_inverse=True)
+    hits, misses = np.bincount(place, truth) / truth.sum(), np.bincount(place, 1 - truth) / (1 - truth).sum()
+    gain = (hits - misses)[::-1].cumsum()[::-1]
+    # The highest of equally good places loses the fewest false rows.
+    at = len(values) - 1 - int(np.round(gain, 12)[::-1].argmax())
+    return float((values[at] + values[max(at - 1, 0)]) / 2) if at else 0.5
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learns from at most SAMPLE_ROWS rows of ``labels`` (doc_id, quality, toxic), drawn by hash.
 
@@ -139,22 +158,25 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     found = rows["features"].tolist()
     present = [(f, np.ones(len(f))) for f, use in zip(found, learn) if use]
     for k in range(2):
-        sides = fit_ftrl(present, truth[learn, k].astype(int), 2, BUCKETS, STEP, SPARSITY)
+        sides = fit_ftrl(present, truth[learn, k].astype(int), 2, BUCKETS, *FITS[k])
         votes[:, k] = sides[:, 1] - sides[:, 0]
         held = np.array([votes[f, k].sum() for f, use in zip(found, learn) if not use])
         if len(held):
             scale[k], offset[k] = _calibrate(held, truth[~learn, k])
-    return QualityModel(votes, scale, offset)
+    # ``held`` are the toxicity votes of the last turn.
+    toxic = 1 / (1 + np.exp(-np.clip(scale[1] * held + offset[1], -30, 30)))
+    return QualityModel(votes, scale, offset, best_threshold(toxic, truth[~learn, 1]))
 
 
 def _with_evidence(docs: DataFrame, model: QualityModel, columns: list[str], text_col: str) -> DataFrame:
-    """``columns`` of docs and the classifier's probability in the new column ``__good``."""
-    schema = docs.select(*columns, F.lit(0.0).alias("__good")).schema
+    """``columns`` of docs, the classifier's probability as ``__good`` and its verdict on toxicity as ``__toxic``."""
+    schema = docs.select(*columns, F.lit(0.0).alias("__good"), F.lit(False).alias("__toxic")).schema
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [model.good(f) for _, data, offsets in text_blocks(batch[text_col]) for f in features(data, offsets)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(good, pa.float64())], names=schema.names)
+            found = [model.judge(f) for _, data, offsets in text_blocks(batch[text_col]) for f in features(data, offsets)]
+            good, toxic = pa.array([g for g, _ in found], pa.float64()), pa.array([t for _, t in found], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), good, toxic], names=schema.names)
 
     return docs.select(*dict.fromkeys([*columns, text_col])).mapInArrow(judged, schema)
 
@@ -204,6 +226,7 @@ def _scored(docs: DataFrame, labels: DataFrame, columns: list[str], host_col: st
     return (
         judged.join(rates, F.col(host_col).eqNullSafe(F.col("__host")) & F.col(path_col).eqNullSafe(F.col("__path")))
         .withColumn("__quality", 1 / (1 + F.exp(-score)))
+        .withColumn("__kept", (F.col("__quality") >= KEEP_FROM) & ~F.col("__toxic"))
     )
 
 
@@ -211,17 +234,18 @@ def document_quality(docs: DataFrame, labels: DataFrame, host_col: str = "source
     """(doc_id, evidence, site_rate, quality, kept) for every row of ``docs``.
 
     evidence is the classifier's probability that the text is good, quality that probability
-    after its site is taken into account. A null host or path is a group of its own; a null or
+    after its site is taken into account. kept needs a sufficient quality and a text that isn't
+    judged toxic on its own. A null host or path is a group of its own; a null or
     empty text has no evidence against it beyond the global rates. Repeated rows keep their rows.
     """
     rows = _scored(docs, labels, ["doc_id", host_col, path_col], host_col, path_col, "text")
     return rows.select(
         "doc_id", F.col("__good").alias("evidence"), F.col("__site").alias("site_rate"), F.col("__quality").alias("quality"),
-        (F.col("__quality") >= KEEP_FROM).alias("kept"),
+        F.col("__kept").alias("kept"),
     )
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_col: str = "lang") -> DataFrame:
     """The rows of ``docs``, unchanged, that ``document_quality`` keeps."""
     rows = _scored(docs, labels, docs.columns, host_col, path_col, "text")
-    return rows.filter(F.col("__quality") >= KEEP_FROM).select(*docs.columns)
+    return rows.filter("__kept").select(*docs.columns)
