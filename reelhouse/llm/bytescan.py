@@ -75,11 +75,14 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte positions where words start and end, and each text's range in those lists."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte positions where words start and end, and each text's range in those lists.
+
+    ``breaks`` marks the byte values that end a word.
+    """
     if not len(data):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
-    word = ~SPACE[data]
+    word = ~breaks[data]
     firsts = offsets[:-1][np.diff(offsets) > 0]
     before = np.empty(len(data), dtype=bool)
     before[0] = False
@@ -94,6 +97,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_dictionary(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of a block and, for each word, its place among them. ``starts`` and
+    ``ends`` must be all spans that ``word_spans`` gives for the same breaks."""
+    letters = data[~breaks[data]]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    encoded = words.dictionary_encode()
+    return encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy().astype(np.int64)
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per lower-cased word, and each text's range of words.
 
