@@ -31,11 +31,16 @@ from .storage import saved
 FILTERS = "ABCDE"
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT = 200, 50, 3
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 16 << 20
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+def packed(numbers: np.ndarray) -> pa.Array:
+    """Whole numbers as one binary value of little-endian 32-bit integers."""
+    return pa.array([numbers.astype("<i4").tobytes()], pa.binary())
+
+
+def unpacked(value: bytes) -> np.ndarray:
+    return np.frombuffer(value, dtype="<i4").astype(np.int64)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,9 +57,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 pa.array([number]),
                 pa.ListArray.from_arrays(pa.array([0, len(document)], pa.int32()), document),
-                _lists(row_ends.astype(np.int32), [0, len(row_ends)]),
-                _lists(column.astype(np.int32), [0, len(column)]),
-                _lists(counts.astype(np.int32), [0, len(counts)]),
+                packed(row_ends), packed(column), packed(counts),
                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())),
             ], names=["shard", "documents", "row_ends", "columns", "counts", "words"])
             number += 1
@@ -65,12 +68,13 @@ def document_term_shards(docs: DataFrame, document: Column, text: Column) -> Dat
 
     Document i of a shard owns the cells from row_ends[i - 1] (0 for the first) up to
     row_ends[i]; a cell's word is word_ids[columns[cell]], the same number for the same word in
-    all shards. ``document`` is what to keep of each row.
+    all shards. row_ends, columns and counts are packed (``unpacked``). ``document`` is what to keep
+    of each row.
     """
     rows = docs.select(document.alias("document"), text.alias("text"))
     kept = rows.schema["document"].dataType.simpleString()
     local = saved(rows.mapInArrow(
-        _shards, f"shard long, documents array<{kept}>, row_ends array<int>, columns array<int>, counts array<int>, words array<string>"
+        _shards, f"shard long, documents array<{kept}>, row_ends binary, columns binary, counts binary, words array<string>"
     ), "term-shards")
     used = local.select("shard", F.posexplode("words").alias("column", "word"))
     vocabulary = saved(used.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()), "vocabulary")
@@ -82,9 +86,9 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's row sum and its number of stored cells."""
     for batch in batches:
         for i in range(len(batch)):
-            documents, row_ends, counts = (batch[name].slice(i, 1).flatten() for name in ("documents", "row_ends", "counts"))
-            bounds = np.concatenate([[0], row_ends.to_numpy()])
-            sums = np.concatenate([[0], np.cumsum(counts.to_numpy(), dtype=np.int64)])[bounds]
+            documents = batch["documents"].slice(i, 1).flatten()
+            bounds = np.concatenate([[0], unpacked(batch["row_ends"][i].as_py())])
+            sums = np.concatenate([[0], np.cumsum(unpacked(batch["counts"][i].as_py()))])[bounds]
             yield pa.RecordBatch.from_arrays(
                 [documents, pa.array(np.diff(sums)), pa.array(np.diff(bounds))], names=["document", "words", "distinct_words"]
             )

@@ -163,11 +163,10 @@ def test_words_have_one_number_in_all_shards(spark, monkeypatch):
     shards = filter_audit.document_term_shards(docs, F.struct("doc_id"), F.coalesce("text", F.lit(""))).collect()
     counts = Counter()
     for shard in shards:
-        begin = 0
-        for document, end in zip(shard.documents, shard.row_ends):
-            for cell in range(begin, end):
-                counts[shard.word_ids[shard.columns[cell]]] += shard.counts[cell]
-            begin = end
+        row_ends, columns, cells = map(filter_audit.unpacked, (shard.row_ends, shard.columns, shard.counts))
+        assert len(row_ends) == len(shard.documents) and row_ends[-1] == len(columns)
+        for column, count in zip(columns, cells):
+            counts[shard.word_ids[column]] += int(count)
     assert len(shards) > 1 and sorted(counts.values()) == [3, 3, 4]
 
 
