@@ -30,8 +30,11 @@ from .storage import saved
 
 FILTERS = "ABCDE"
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT = 200, 50, 3
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = np.zeros(256, dtype=bool)
+SYMBOLS[list(b"#$%&*|")] = True
 SHARD_BYTES = 16 << 20
+# A word's place in the corpus: 20 bits for the task, then these for its shard and the column.
+SHARD_BITS, COLUMN_BITS = 12, 31
 
 
 def packed(numbers: np.ndarray) -> pa.Array:
@@ -43,43 +46,63 @@ def unpacked(value: bytes) -> np.ndarray:
     return np.frombuffer(value, dtype="<i4").astype(np.int64)
 
 
+def _count_marked(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each text are marked."""
+    return np.diff(np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])[offsets])
+
+
+def character_flags(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, 1 if it fails C plus 2 if it fails D."""
+    capitals = _count_marked((data >= ord("A")) & (data <= ord("Z")), offsets)
+    characters = _count_marked(data & 0xC0 != 0x80, offsets)
+    return (100 * capitals > MAX_CAPITAL_PERCENT * characters) + 2 * (_count_marked(SYMBOLS[data], offsets) > 0)
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block of texts: its documents, their cells (column, count) and its words."""
-    number = TaskContext.get().partitionId() << 33
+    shard = TaskContext.get().partitionId() << SHARD_BITS
+    last = shard + (1 << SHARD_BITS)
     for batch in batches:
         for row, data, offsets in text_blocks(batch["text"], SHARD_BYTES):
+            if shard == last:
+                raise ValueError("a partition of the documents is too large; repartition them")
             starts, ends, ranges = word_spans(data, offsets)
             words, codes = word_dictionary(data, starts, ends)
-            owner = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
-            cells, counts = np.unique(owner * max(len(words), 1) + codes, return_counts=True)
-            row_ends = np.searchsorted(cells, np.arange(1, len(ranges)) * max(len(words), 1))
-            document, column = batch["document"].slice(row, len(ranges) - 1), cells % max(len(words), 1)
+            owner, width = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges)), max(len(words), 1)
+            cells, counts = np.unique(owner * width + codes, return_counts=True)
+            document = batch["document"].slice(row, len(ranges) - 1)
             yield pa.RecordBatch.from_arrays([
-                pa.array([number]),
+                pa.array([shard]),
                 pa.ListArray.from_arrays(pa.array([0, len(document)], pa.int32()), document),
-                packed(row_ends), packed(column), packed(counts),
+                packed(character_flags(data, offsets)),
+                packed(np.searchsorted(cells, np.arange(1, len(ranges)) * width)),
+                packed(cells % width),
+                packed(counts),
                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())),
-            ], names=["shard", "documents", "row_ends", "columns", "counts", "words"])
-            number += 1
+            ], names=["shard", "documents", "flags", "row_ends", "columns", "counts", "words"])
+            shard += 1
 
 
 def document_term_shards(docs: DataFrame, document: Column, text: Column) -> DataFrame:
-    """(shard, documents, row_ends, columns, counts, word_ids): compressed sparse rows.
+    """(shard, documents, flags, row_ends, columns, counts, word_ids): compressed sparse rows.
 
     Document i of a shard owns the cells from row_ends[i - 1] (0 for the first) up to
     row_ends[i]; a cell's word is word_ids[columns[cell]], the same number for the same word in
-    all shards. row_ends, columns and counts are packed (``unpacked``). ``document`` is what to keep
-    of each row.
+    all shards. flags (``character_flags``), row_ends, columns and counts are packed
+    (``unpacked``). ``document`` is what to keep of each row.
     """
     rows = docs.select(document.alias("document"), text.alias("text"))
     kept = rows.schema["document"].dataType.simpleString()
-    local = saved(rows.mapInArrow(
-        _shards, f"shard long, documents array<{kept}>, row_ends binary, columns binary, counts binary, words array<string>"
-    ), "term-shards")
-    used = local.select("shard", F.posexplode("words").alias("column", "word"))
-    vocabulary = saved(used.select("word").distinct().withColumn("word_id", F.monotonically_increasing_id()), "vocabulary")
-    numbered = used.join(vocabulary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("column", "word_id"))).alias("w"))
-    return local.drop("words").join(numbered.select("shard", F.col("w.word_id").alias("word_ids")), "shard", "left")
+    numbers = ", ".join(f"{name} binary" for name in ("flags", "row_ends", "columns", "counts"))
+    local = saved(rows.mapInArrow(_shards, f"shard long, documents array<{kept}>, {numbers}, words array<string>"), "term-shards")
+    # A word's number is the first of its places, which are numbered through all shards.
+    place = F.shiftleft("shard", COLUMN_BITS).bitwiseOR(F.col("column"))
+    used = local.select("shard", F.posexplode("words").alias("column", "word")).select("word", place.alias("place"))
+    numbered = used.withColumn("word_id", F.min("place").over(Window.partitionBy("word")))
+    by_shard = numbered.groupBy(F.shiftright("place", COLUMN_BITS).alias("shard")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "word_id"))).alias("w")
+    )
+    return local.drop("words").join(by_shard.select("shard", F.col("w.word_id").alias("word_ids")), "shard", "left")
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +113,8 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.concatenate([[0], unpacked(batch["row_ends"][i].as_py())])
             sums = np.concatenate([[0], np.cumsum(unpacked(batch["counts"][i].as_py()))])[bounds]
             yield pa.RecordBatch.from_arrays(
-                [documents, pa.array(np.diff(sums)), pa.array(np.diff(bounds))], names=["document", "words", "distinct_words"]
+                [documents, pa.array(unpacked(batch["flags"][i].as_py())), pa.array(np.diff(sums)), pa.array(np.diff(bounds))],
+                names=["document", "flags", "words", "distinct_words"],
             )
 
 
@@ -102,20 +126,20 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     E and makes no other fail; of rows that repeat an id none has the smaller one.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, CAPITALS, ""))
     document = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce("lang", F.lit("")).alias("part"),
         F.sha2(text, 256).alias("text_key"),
-        (100 * capitals.cast("long") > MAX_CAPITAL_PERCENT * F.length(text).cast("long")).alias("C"),
-        text.rlike(r"[#$%&*|]").alias("D"),
     )
-    shards = document_term_shards(docs, document, text)
+    # Row sums and numbers of cells don't need the cells' columns, so those aren't moved.
+    shards = document_term_shards(docs, document, text).drop("columns")
     kept = shards.schema["documents"].dataType.elementType.simpleString()
-    rows = saved(shards.mapInArrow(_totals, f"document {kept}, words long, distinct_words long").select(
+    rows = saved(shards.mapInArrow(_totals, f"document {kept}, flags long, words long, distinct_words long").select(
         "document.*",
         (F.col("words") < MIN_WORDS).alias("A"),
         (100 * F.col("distinct_words") < MIN_DISTINCT_PERCENT * F.col("words")).alias("B"),
+        (F.col("flags").bitwiseAND(1) > 0).alias("C"),
+        (F.col("flags").bitwiseAND(2) > 0).alias("D"),
     ), "document-flags")
     # The first document of each text; joined by id, so a text with many copies is no hot key.
     first = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).filter("doc_id is not null").withColumn("first", F.lit(True))
