@@ -18,6 +18,7 @@ from .plans import (
     analytics,
     approx,
     bronze,
+    comparable,
     corrected,
     dashboard,
     feed_reports,
@@ -28,7 +29,7 @@ from .plans import (
     silver,
     titles,
 )
-from . import refresh
+from . import refresh, retraction
 from .plans.star import Star, build_star
 from .session import scratch_folder
 from .warehouse import Warehouse
@@ -396,6 +397,17 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.counts_frame(spark, refresh.table_counts(wh))
 
 
+def retract_superseded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A full refresh in a new warehouse, then overwritten file versions taken out of it; how
+    each movie's facts and revenue changed."""
+    wh, at = Warehouse(spark, scratch_folder(spark, "retraction")), replay_time(spark, folder)
+    files, records, log = _inputs(spark, folder)
+    refresh.refresh(wh, files, records, log, batch="000001", loaded_at=at)
+    before = retraction.facts_per_movie(wh)
+    retraction.retract_superseded(wh, files, records, at)
+    return retraction.retraction_report(before, retraction.facts_per_movie(wh))
+
+
 # Titles, corrections and approximate summaries ---------------------------------
 
 
@@ -444,3 +456,7 @@ def title_match_model(spark: SparkSession, folder: str) -> DataFrame:
 def distributor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     fact, _, dim_movie = _gold(spark, folder)
     return analytics.distributor_leaderboard(fact, dim_movie)
+
+
+def comparable_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return comparable.comparable_movies(comparable.opening_curves(*_gold(spark, folder)))

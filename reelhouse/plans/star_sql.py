@@ -309,3 +309,23 @@ SELECT check_name, CAST(value AS DECIMAL(38,0)) AS value FROM (
     (SELECT coalesce(sum(revenue), 0) FROM fact) - (SELECT coalesce(sum(total_revenue), 0) FROM ranking)
 )
 """
+
+RETRACT_SUPERSEDED_FILES_SQL = STAR_CTES + """,
+current_versions AS (
+  SELECT arg_max(file_id, (modified_at, size_bytes, file_id)) AS file_id FROM landed_files GROUP BY path
+),
+usable AS (
+  SELECT upper(trim(title, ' ')) AS title_jk, count(*) AS n, sum(revenue) AS revenue,
+    count(*) FILTER (WHERE is_current) AS n_after, coalesce(sum(revenue) FILTER (WHERE is_current), 0) AS revenue_after
+  FROM (SELECT *, file_id IN (SELECT file_id FROM current_versions) AS is_current FROM accepted)
+  WHERE date IS NOT NULL AND title IS NOT NULL AND revenue IS NOT NULL
+  GROUP BY 1
+)
+SELECT m.imdb_id,
+  CAST(sum(n) AS BIGINT) AS facts_before, CAST(sum(n_after) AS BIGINT) AS facts_after,
+  CAST(sum(revenue) AS DECIMAL(28,0)) AS revenue_before, CAST(sum(revenue_after) AS DECIMAL(28,0)) AS revenue_after
+FROM usable u
+JOIN silver_movies m ON m.title_jk = u.title_jk
+JOIN dim_movie d ON d.imdb_id = m.imdb_id
+GROUP BY m.imdb_id
+"""

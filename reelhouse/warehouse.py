@@ -10,6 +10,10 @@ A stage marker also records how many rows each table gained in that batch (count
 written files, whose footers hold the counts) and the largest surrogate key written, so
 table sizes and the next key are known without scanning the tables.
 
+Tables can also be replaced as a whole (``replace``): their new contents are written to a
+batch of their own, and one marker file makes all of them visible and hides the batches they
+take the place of. Until that file exists, readers see the old tables.
+
 The root must be a folder every executor can reach (a distributed file system or object
 store in a cluster).
 """
@@ -27,13 +31,16 @@ STAGES = ["load", "lookup", "silver", "gold"]
 
 # Tables written by each stage, in write order.
 STAGE_TABLES = {
-    "load": ["bronze_revenue", "ledger", "quarantine"],
+    "load": ["bronze_revenue", "ledger", "quarantine", "retracted"],
     "lookup": ["lookup_log", "bronze_metadata"],
     "silver": ["silver_revenue", "silver_movies", "silver_ratings"],
     "gold": ["dim_movie", "dim_date", "fact_daily_revenue"],
 }
 TABLE_STAGE = {t: s for s, ts in STAGE_TABLES.items() for t in ts}
-TABLE_SCHEMAS = {**schemas.TABLES, "ledger": schemas.LEDGER, "quarantine": schemas.QUARANTINE, "lookup_log": schemas.LOOKUP_LOG}
+TABLE_SCHEMAS = {**schemas.TABLES, "ledger": schemas.LEDGER, "quarantine": schemas.QUARANTINE, "lookup_log": schemas.LOOKUP_LOG, "retracted": schemas.LANDED_FILES}
+
+
+REPLACEMENT = "replacement"
 
 
 class Warehouse:
@@ -69,6 +76,8 @@ class Warehouse:
         for batch_dir in self._fs.listStatus(stages):
             batch = batch_dir.getPath().getName()
             for st in self._fs.listStatus(batch_dir.getPath()):
+                if st.getPath().getName().startswith("_"):
+                    continue
                 stream = self._fs.open(st.getPath())
                 try:
                     text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
@@ -85,21 +94,53 @@ class Warehouse:
     def mark_stage(self, batch: str, stage: str) -> None:
         """Record that every table of ``stage`` is fully written for ``batch``, with the
         row counts observed while writing."""
-        info = self._pending.pop((batch, stage), {})
-        out = self._fs.create(self._Path(self._marker(batch, stage)), True)
+        self._write_marker(batch, stage, self._pending.pop((batch, stage), {}))
+
+    def _write_marker(self, batch: str, name: str, info: dict) -> None:
+        """A marker counts once it is whole: it is written under another name first."""
+        path, draft = self._Path(self._marker(batch, name)), self._Path(self._marker(batch, f"_{name}"))
+        out = self._fs.create(draft, True)
         try:
             out.write(bytearray(json.dumps(info).encode("utf-8")))
         finally:
             out.close()
-        self._markers.setdefault(batch, {})[stage] = info
+        if not self._fs.rename(draft, path):
+            raise OSError(f"could not write {path}")
+        self._markers.setdefault(batch, {})[name] = info
 
     def batches(self) -> list[str]:
         """Batch ids that have at least one recorded stage, in name order."""
         return sorted(self._markers)
 
-    def committed_batches(self, table: str) -> list[str]:
-        stage = TABLE_STAGE[table]
-        return [b for b in self.batches() if self.stage_done(b, stage)]
+    def committed_batches(self, table: str) -> dict[str, int]:
+        """The batches that make up the table now, in name order, with their row counts."""
+        stage, rows, hidden = TABLE_STAGE[table], {}, set()
+        for batch in self.batches():
+            marker = self._markers[batch]
+            if stage in marker:
+                rows[batch] = marker[stage].get(table, 0)
+            new = marker.get(REPLACEMENT, {})
+            if table in new.get("rows", {}):
+                rows[batch] = new["rows"][table]
+                hidden.update(new["hides"].get(table, []))
+        return {batch: n for batch, n in rows.items() if batch not in hidden}
+
+    def next_replacement(self) -> str:
+        """Batch id for the next replacement; a failed one is written over."""
+        return f"r{sum(REPLACEMENT in m for m in self._markers.values()) + 1:06d}"
+
+    def replace(self, batch: str, tables: list[str], added: list[str] = ()) -> None:
+        """Put what was written to ``batch`` in the place of ``tables``, and add its rows to the
+        tables ``added``, all in one step."""
+        written = {}
+        for stage in STAGES:
+            written.update(self._pending.pop((batch, stage), {}))
+        info = {
+            "rows": {t: written[t] for t in [*tables, *added]},
+            "hides": {t: list(self.committed_batches(t)) for t in tables},
+            "max_movie_key": written.get("max_movie_key", 0),
+        }
+        self._write_marker(batch, REPLACEMENT, info)
 
     # Reads and writes ----------------------------------------------------------
 
@@ -107,7 +148,7 @@ class Warehouse:
         """The table's committed batches plus the listed ``pending`` batches of the
         current stage; None when there are none (an empty table)."""
         stage = TABLE_STAGE[table]
-        batches = [b for b in self.committed_batches(table) if self._rows(b, stage, table) > 0]
+        batches = [b for b, n in self.committed_batches(table).items() if n > 0]
         batches += [b for b in pending if self._pending.get((b, stage), {}).get(table, 0) > 0]
         paths = [self.batch_path(table, b) for b in dict.fromkeys(batches)]
         if not paths:
@@ -120,8 +161,9 @@ class Warehouse:
             return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
         return df
 
-    def _rows(self, batch: str, stage: str, table: str) -> int:
-        return self._markers.get(batch, {}).get(stage, {}).get(table, 0)
+    def read_batch(self, table: str, batch: str) -> DataFrame:
+        """What one batch wrote to the table, visible yet or not."""
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.batch_path(table, batch))
 
     def write(self, table: str, df: DataFrame, batch: str) -> int:
         """Write one batch of rows in the table's declared schema, replacing any partial
@@ -152,12 +194,11 @@ class Warehouse:
 
     def count(self, table: str) -> int:
         """Rows in the table, from the counts recorded with each committed batch."""
-        stage = TABLE_STAGE[table]
-        return sum(self._rows(b, stage, table) for b in self.committed_batches(table))
+        return sum(self.committed_batches(table).values())
 
     def max_movie_key(self) -> int:
         """Largest surrogate key in the movie dimension, 0 when it is empty."""
-        keys = [m.get("gold", {}).get("max_movie_key", 0) for m in self._markers.values()]
+        keys = [info.get("max_movie_key", 0) for m in self._markers.values() for info in m.values()]
         return max(keys, default=0)
 
     def next_batch_for(self, batch: str, stage: str) -> str:
