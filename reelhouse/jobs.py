@@ -20,13 +20,17 @@ from .plans import (
     bronze,
     comparable,
     corrected,
+    daily_summaries,
     dashboard,
     feed_reports,
     forecast,
     gold,
     lookup_reports,
     matching,
+    refresh_history,
+    run_phases,
     silver,
+    title_runs,
     titles,
 )
 from . import refresh, retraction
@@ -233,6 +237,21 @@ def title_spelling_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return feed_reports.title_spelling_fanout(load_revenue_files(spark, folder))
 
 
+def distributor_history(spark: SparkSession, folder: str) -> DataFrame:
+    return title_runs.distributor_history(star(spark, folder).silver_revenue)
+
+
+def films_sharing_a_title(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return title_runs.films_sharing_a_title(s.silver_revenue, s.silver_movies)
+
+
+def feed_to_gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    versions = bronze.accepted_with_versions(*_files_records(spark, folder))
+    return corrected.feed_to_gold_reconciliation(versions, s.silver_revenue, s.silver_movies, s.dim_movie)
+
+
 def revenue_without_metadata(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
     return feed_reports.revenue_without_metadata(s.silver_revenue, s.silver_movies)
@@ -459,4 +478,24 @@ def distributor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comparable_movies(spark: SparkSession, folder: str) -> DataFrame:
-    return comparable.comparable_movies(comparable.opening_curves(*_gold(spark, folder)))
+    return comparable.comparable_movies(comparable.opening_curves(_days(spark, folder)[0]))
+
+
+def revenue_added_per_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_history.revenue_added_per_refresh(*_inputs(spark, folder), feed.refresh_runs(spark, folder))
+
+
+def weekly_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_chart(*_days(spark, folder))
+
+
+def estimates_for_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for every span of whole months, from daily summaries stored first."""
+    path = scratch_folder(spark, "daily-summaries")
+    daily_summaries.summaries(star(spark, folder).silver_revenue).write.parquet(path)
+    stored = spark.read.schema(daily_summaries.SUMMARIES).parquet(path)
+    return daily_summaries.estimates(stored, daily_summaries.month_spans(stored))
+
+
+def movie_run_phases(spark: SparkSession, folder: str) -> DataFrame:
+    return run_phases.movie_run_phases(_days(spark, folder)[0])

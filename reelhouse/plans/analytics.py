@@ -449,3 +449,20 @@ def distributor_leaderboard(fact: DataFrame, dim_movie: DataFrame) -> DataFrame:
     return rank_by(per, "total_revenue", "place").select(
         "place", "distributor", "movies", "facts", "total_revenue", share.alias("share")
     )
+
+
+def weekly_chart(days: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per week (from Monday) and movie with facts in it: its revenue and place by revenue, its
+    place in the week just before (null if it had no facts then), its weeks on the chart and its
+    revenue so far. Ties share a place and leave a gap."""
+    week = F.date_trunc("week", "full_date").cast("date")
+    weeks = days.groupBy(week.alias("week_start"), "imdb_id").agg(F.sum("day_revenue").cast(schemas.TOTAL).alias("revenue"))
+    placed = weeks.withColumn("place", F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("revenue"))).cast("bigint"))
+    own = Window.partitionBy("imdb_id").orderBy("week_start")
+    just_before = F.lag("week_start").over(own) == F.date_sub("week_start", 7)
+    return placed.join(titles, "imdb_id").select(
+        "week_start", "imdb_id", "title", "revenue", "place",
+        F.when(just_before, F.lag("place").over(own)).alias("last_place"),
+        F.row_number().over(own).cast("bigint").alias("weeks"),
+        F.sum("revenue").over(own).cast(schemas.TOTAL).alias("total_to_date"),
+    )

@@ -13,18 +13,14 @@ PLACES = 5
 ALLOWED_ERROR = 0.02
 
 
-def opening_curves(fact: DataFrame, dates: DataFrame, movies: DataFrame) -> DataFrame:
-    """(imdb_id, curve): each movie's revenue in its first eight weeks as shares of their total.
+def opening_curves(days: DataFrame) -> DataFrame:
+    """(imdb_id, curve): each movie's revenue in its first eight weeks as shares of their total,
+    from its revenue per day (``analytics.movie_days``).
 
-    Movies take part when all eight weeks lie within the facts' dates, no week is negative and
+    Movies take part when all eight weeks lie within the days given, no week is negative and
     the total is above 0.
     """
-    days = (
-        fact.groupBy("movie_key", "date_key").agg(F.sum("revenue").alias("revenue"))
-        .join(movies.select("movie_key", "imdb_id"), "movie_key")
-        .join(F.broadcast(dates.select("date_key", F.col("full_date").alias("day"))), "date_key")
-        .groupBy("imdb_id", "day").agg(F.sum("revenue").alias("revenue"))
-    )
+    days = days.select("imdb_id", F.col("full_date").alias("day"), F.col("day_revenue").alias("revenue"))
     first = days.groupBy("imdb_id").agg(F.min("day").alias("first"))
     latest = days.agg(F.max("day").alias("latest"))
     week = F.floor(F.datediff("day", "first") / 7)

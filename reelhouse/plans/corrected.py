@@ -38,3 +38,39 @@ def corrected_movie_revenue(accepted: DataFrame, movies: DataFrame) -> DataFrame
         F.count("*").alias("records"),
         F.count_distinct("date").alias("days"),
     )
+
+
+def feed_to_gold_reconciliation(accepted: DataFrame, revenue: DataFrame, movies: DataFrame, dim_movie: DataFrame) -> DataFrame:
+    """Per title, what silver and gold make of its revenue and why they differ.
+
+    corrected_revenue counts each record id once, in its latest version, over all titles;
+    facts_per_row is how many facts each silver row gives. The cause is the first that holds: no
+    movie, facts multiplied, records repeated or corrected, or none.
+    """
+    usable = accepted.filter("date is not null and title is not null and revenue is not null").select(
+        "id", title_key(F.col("title")).alias("title_jk"), "revenue", "modified_at", "file_id"
+    )
+    newest = F.struct(
+        (-F.unix_micros("modified_at")).alias("age"), (-F.col("file_id")).alias("file"), (-F.col("revenue")).alias("less"), "title_jk"
+    )
+    latest = usable.filter("id is not null").groupBy("id").agg(F.min(newest).alias("v"))
+    counted = latest.select("v.title_jk", (-F.col("v.less")).alias("revenue")).unionByName(
+        usable.filter("id is null").select("title_jk", "revenue")
+    )
+    corrected = counted.groupBy("title_jk").agg(F.sum("revenue").alias("corrected"))
+    rows = dim_movie.groupBy("imdb_id").agg(F.count("*").alias("movies"))
+    each = movies.join(rows, "imdb_id").groupBy("title_jk").agg(F.sum("movies").alias("each"))
+    silver = revenue.groupBy("title_jk").agg(F.count("*").alias("silver_records"), F.sum("revenue").cast(schemas.TOTAL).alias("silver_revenue"))
+    gold_revenue = (F.col("silver_revenue").cast("decimal(28,0)") * F.col("facts_per_row").cast("decimal(9,0)")).cast("decimal(38,0)")
+    joined = silver.join(corrected, "title_jk", "left").join(each, "title_jk", "left").select(
+        "title_jk", "silver_records", "silver_revenue",
+        F.coalesce("corrected", F.lit(0)).cast(schemas.TOTAL).alias("corrected_revenue"),
+        F.coalesce("each", F.lit(0)).cast("bigint").alias("facts_per_row"),
+    ).withColumn("gold_revenue", gold_revenue)
+    cause = (
+        F.when(F.col("facts_per_row") == 0, "no movie")
+        .when(F.col("facts_per_row") > 1, "multiplied")
+        .when(F.col("gold_revenue") != F.col("corrected_revenue"), "repeated or corrected")
+        .otherwise("none")
+    )
+    return joined.withColumn("cause", cause)

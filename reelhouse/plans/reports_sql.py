@@ -381,3 +381,93 @@ FROM (
   FROM fm GROUP BY distributor
 )
 """
+
+DISTRIBUTOR_HISTORY_SQL = STAR_CTES.rstrip() + """,
+weeks AS (
+  SELECT title_jk, CAST(date_trunc('week', revenue_date) AS DATE) AS week, count(*) AS records, sum(revenue) AS revenue
+  FROM silver_revenue GROUP BY 1, 2
+),
+named AS (
+  SELECT title_jk, CAST(date_trunc('week', revenue_date) AS DATE) AS week, upper(distributor) AS distributor
+  FROM silver_revenue WHERE distributor IS NOT NULL GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY title_jk, week ORDER BY count(*) DESC, upper(distributor)) = 1
+),
+begins AS (
+  SELECT title_jk, week, distributor, lag(distributor) OVER (PARTITION BY title_jk ORDER BY week) AS former FROM named
+  QUALIFY former IS DISTINCT FROM distributor
+),
+first_weeks AS (SELECT title_jk, min(week) AS week FROM weeks GROUP BY 1),
+periods AS (
+  SELECT f.title_jk, b.distributor, CASE WHEN b.former IS NULL THEN f.week ELSE b.week END AS valid_from,
+    CAST(lead(b.week) OVER (PARTITION BY f.title_jk ORDER BY b.week) - 1 AS DATE) AS valid_to
+  FROM first_weeks f LEFT JOIN begins b USING (title_jk)
+)
+SELECT p.title_jk, p.valid_from, p.valid_to, p.distributor, CAST(sum(w.records) AS BIGINT) AS records,
+  CAST(sum(w.revenue) AS DECIMAL(28,0)) AS revenue
+FROM periods p JOIN weeks w ON w.title_jk = p.title_jk AND w.week >= p.valid_from AND (p.valid_to IS NULL OR w.week <= p.valid_to)
+GROUP BY ALL
+"""
+
+FILMS_SHARING_A_TITLE_SQL = STAR_CTES.rstrip() + """,
+gaps AS (
+  SELECT title_jk, revenue_date, revenue_date - lag(revenue_date) OVER (PARTITION BY title_jk ORDER BY revenue_date) > 28 AS gap
+  FROM (SELECT DISTINCT title_jk, revenue_date FROM silver_revenue)
+),
+numbered AS (
+  SELECT title_jk, revenue_date, CAST(1 + count(*) FILTER (WHERE gap) OVER (PARTITION BY title_jk ORDER BY revenue_date) AS INT) AS run_no
+  FROM gaps
+),
+runs AS (
+  SELECT title_jk, run_no, min(revenue_date) AS first_date, max(revenue_date) AS last_date,
+    CAST(count(*) AS BIGINT) AS records, CAST(sum(revenue) AS DECIMAL(28,0)) AS revenue
+  FROM silver_revenue JOIN numbered USING (title_jk, revenue_date) GROUP BY 1, 2
+)
+SELECT r.*, coalesce(
+  (SELECT first(imdb_id ORDER BY released_date DESC NULLS LAST, imdb_id) FROM silver_movies m
+   WHERE m.title_jk = r.title_jk AND (released_date IS NULL OR released_date <= r.first_date)),
+  (SELECT first(imdb_id ORDER BY released_date, imdb_id) FROM silver_movies m WHERE m.title_jk = r.title_jk)
+) AS imdb_id
+FROM runs r
+"""
+
+FEED_TO_GOLD_RECONCILIATION_SQL = STAR_CTES.rstrip() + """,
+usable AS (
+  SELECT *, upper(trim(title, ' ')) AS title_jk FROM accepted
+  WHERE date IS NOT NULL AND title IS NOT NULL AND revenue IS NOT NULL
+),
+counted AS (
+  SELECT title_jk, revenue FROM usable WHERE id IS NULL
+  UNION ALL
+  SELECT title_jk, revenue FROM (
+    SELECT * FROM usable WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC, file_id DESC, revenue DESC, title_jk) = 1)
+),
+corrected AS (SELECT title_jk, sum(revenue) AS revenue FROM counted GROUP BY 1),
+silver AS (
+  SELECT title_jk, count(*) AS n, sum(revenue) AS revenue,
+    (SELECT count(*) FROM silver_movies m JOIN dim_movie d USING (imdb_id) WHERE m.title_jk = s.title_jk) AS each
+  FROM silver_revenue s GROUP BY 1
+),
+compared AS (
+  SELECT s.title_jk, CAST(n AS BIGINT) AS silver_records, CAST(s.revenue AS DECIMAL(28,0)) AS silver_revenue,
+    CAST(coalesce(c.revenue, 0) AS DECIMAL(28,0)) AS corrected_revenue, CAST(each AS BIGINT) AS facts_per_row,
+    CAST(s.revenue * each AS DECIMAL(38,0)) AS gold_revenue
+  FROM silver s LEFT JOIN corrected c USING (title_jk)
+)
+SELECT *, CASE WHEN facts_per_row = 0 THEN 'no movie' WHEN facts_per_row > 1 THEN 'multiplied'
+  WHEN gold_revenue <> corrected_revenue THEN 'repeated or corrected' ELSE 'none' END AS cause
+FROM compared
+"""
+
+WEEKLY_CHART_SQL = GOLD_CTES + """,
+weeks AS (
+  SELECT CAST(date_trunc('week', full_date) AS DATE) AS week_start, imdb_id, sum(day_revenue) AS revenue FROM days GROUP BY 1, 2
+),
+placed AS (SELECT *, rank() OVER (PARTITION BY week_start ORDER BY revenue DESC) AS place FROM weeks)
+SELECT p.week_start, p.imdb_id, t.title, CAST(p.revenue AS DECIMAL(28,0)) AS revenue, CAST(p.place AS BIGINT) AS place,
+  CAST(q.place AS BIGINT) AS last_place,
+  CAST((SELECT count(*) FROM weeks w WHERE w.imdb_id = p.imdb_id AND w.week_start <= p.week_start) AS BIGINT) AS weeks,
+  CAST((SELECT sum(revenue) FROM weeks w WHERE w.imdb_id = p.imdb_id AND w.week_start <= p.week_start) AS DECIMAL(28,0)) AS total_to_date
+FROM placed p JOIN titles t USING (imdb_id)
+LEFT JOIN placed q ON q.imdb_id = p.imdb_id AND q.week_start = p.week_start - 7
+"""
