@@ -24,22 +24,31 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+@cache
+def _content(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def special_tokens(path: str) -> dict[str, int]:
+    """Whole strings with an id of their own, such as the end-of-text marker."""
+    return {t["content"]: t["id"] for t in _content(path).get("added_tokens", [])}
+
+
 @cache
 def vocabulary(path: str) -> dict[bytes, int]:
     """Token bytes to id, without the special tokens; ids are in the order of the merges."""
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    content, special = _content(path), special_tokens(path)
     byte = _byte_of_character()
     return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
 @cache
 def encoding(path: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=vocabulary(path), special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=vocabulary(path), special_tokens=special_tokens(path))
 
 
 def token_ids(texts: list[str | None], path: str) -> list[np.ndarray]:
-    """Each text's ids; strings that look like special tokens are ordinary text, null is empty."""
-    encode = encoding(path).encode_ordinary
-    return [np.array(encode(text) if text else [], dtype=np.uint32) for text in texts]
+    """Each text's ids; a special token's string gets that token's id, null is empty."""
+    encode = encoding(path).encode
+    return [np.array(encode(text, allowed_special="all") if text else [], dtype=np.uint32) for text in texts]
