@@ -234,7 +234,7 @@ def distributor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_spelling_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_reports.title_spelling_fanout(load_revenue_files(spark, folder))
+    return feed_reports.title_spelling_fanout(star(spark, folder).bronze_revenue)
 
 
 def distributor_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,7 +436,7 @@ def title_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuzzy_title_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return titles.fuzzy_title_clusters(load_revenue_files(spark, folder))
+    return titles.fuzzy_title_clusters(star(spark, folder).bronze_revenue)
 
 
 def corrected_movie_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,11 +456,11 @@ def approx_daily_revenue_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 def heavy_hitter_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.heavy_hitter_titles(load_revenue_files(spark, folder))
+    return approx.heavy_hitter_titles(star(spark, folder).bronze_revenue)
 
 
 def sample_feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.sample_feed_records(load_revenue_files(spark, folder))
+    return approx.sample_feed_records(star(spark, folder).bronze_revenue)
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
