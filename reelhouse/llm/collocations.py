@@ -41,7 +41,6 @@ PIECE_ENDS[list(b".,;:!?\n\x0b\x0c\r")] = True
 BREAKS = PIECE_ENDS.copy()
 BREAKS[list(b" \t")] = True
 
-BLOCK_BYTES = 16 << 20
 # Bits per phrase in a table, and its largest size: 32 MB.
 BITS_EACH, MOST_BITS = 16, 1 << 28
 PAGE_BITS = 32768
@@ -56,15 +55,17 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray,
     """(language, distinct words, their keys, each word's place among them, each word's piece)."""
     for lang in batch["lang"].unique().to_pylist():
         texts = batch.filter(pc.equal(batch["lang"], lang))["text"]
-        for _, data, offsets in text_blocks(texts, BLOCK_BYTES):
+        for _, data, offsets in text_blocks(texts):
             data = LOWER[data]
             starts, ends, ranges = word_spans(data, offsets, BREAKS)
             if len(starts):
                 words, codes = word_dictionary(data, starts, ends, BREAKS)
                 keys = np.fromiter((xxh3_64_intdigest(f"{lang}\0{w}") for w in words.to_pylist()), np.uint64, len(words))
                 # Both terms never fall, so equal sums mean the same text and the same piece.
-                piece = np.cumsum(PIECE_ENDS[data])[starts] + np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
+                piece = np.searchsorted(np.flatnonzero(PIECE_ENDS[data]), starts) + np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
                 yield lang, words, keys.view(np.int64), codes, piece
+    # Workers live on between tasks, so what Arrow holds in reserve would add up.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +204,10 @@ def collocations(docs: DataFrame, top: int = TOP, min_count: int = MIN_COUNT) ->
         tables = _bit_table(counts[size - 1], size - 1), _bit_table(growing, size - 1)
         own = _words(1, size + 1)
         found = texts.mapInArrow(_count_grown(size, *tables), ", ".join(f"{w} long" for w in own) + ", n long")
-        return saved(found.groupBy(*own).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count), f"phrases-{size}")
+        counted = saved(found.groupBy(*own).agg(F.sum("n").alias("a")).filter(F.col("a") >= min_count), f"phrases-{size}")
+        for table in tables:
+            table.destroy()
+        return counted
 
     counts[2] = grow(2, counts[1])
     pairs = saved(_scored(counts[2], 2, counts).join(language, "w1"), "pairs")
