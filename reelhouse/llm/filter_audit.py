@@ -32,7 +32,7 @@ FILTERS = "ABCDE"
 MIN_WORDS, MIN_DISTINCT_PERCENT, MAX_CAPITAL_PERCENT = 200, 50, 3
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[list(b"#$%&*|")] = True
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # A word's place in the corpus: 20 bits for the task, then these for its shard and the column.
 SHARD_BITS, COLUMN_BITS = 12, 31
 
@@ -48,13 +48,13 @@ def unpacked(value: bytes) -> np.ndarray:
 
 def _count_marked(marked: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many bytes of each text are marked."""
-    return np.diff(np.concatenate([[0], np.cumsum(marked, dtype=np.int64)])[offsets])
+    return np.diff(np.searchsorted(np.flatnonzero(marked), offsets))
 
 
 def character_flags(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, 1 if it fails C plus 2 if it fails D."""
     capitals = _count_marked((data >= ord("A")) & (data <= ord("Z")), offsets)
-    characters = _count_marked(data & 0xC0 != 0x80, offsets)
+    characters = np.diff(offsets) - _count_marked(data & 0xC0 == 0x80, offsets)
     return (100 * capitals > MAX_CAPITAL_PERCENT * characters) + 2 * (_count_marked(SYMBOLS[data], offsets) > 0)
 
 
@@ -81,6 +81,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words.cast(pa.string())),
             ], names=["shard", "documents", "flags", "row_ends", "columns", "counts", "words"])
             shard += 1
+        # Workers live on between tasks, so what Arrow holds in reserve would add up.
+        pa.default_memory_pool().release_unused()
 
 
 def document_term_shards(docs: DataFrame, document: Column, text: Column) -> DataFrame:
