@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .plans import (
     analytics,
+    answer_fields,
     approx,
     bronze,
     comparable,
@@ -268,6 +269,10 @@ def late_resolved_titles(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_reports.late_resolved_titles(feed.lookup_log(spark, folder))
 
 
+def answer_fields_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    return answer_fields.answer_fields_over_time(feed.lookup_log(spark, folder))
+
+
 def movie_id_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_reports.movie_id_aliases(star(spark, folder).silver_movies)
 

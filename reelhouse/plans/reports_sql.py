@@ -471,3 +471,29 @@ SELECT p.week_start, p.imdb_id, t.title, CAST(p.revenue AS DECIMAL(28,0)) AS rev
 FROM placed p JOIN titles t USING (imdb_id)
 LEFT JOIN placed q ON q.imdb_id = p.imdb_id AND q.week_start = p.week_start - 7
 """
+
+ANSWER_FIELDS_OVER_TIME_SQL = STAR_CTES.replace("WITH", "WITH RECURSIVE", 1) + """,
+answers AS (SELECT request_id, run_id, outcome, body, body IS NOT NULL AND json_valid(body) AS valid FROM classified),
+nodes AS (
+  SELECT a.request_id, t.id, t.parent, t.key, t.type FROM answers a, json_tree(CASE WHEN a.valid THEN a.body ELSE '0' END) t
+  WHERE a.valid
+),
+walked AS (
+  SELECT request_id, id, '$' AS path, type FROM nodes WHERE parent IS NULL
+  UNION ALL
+  SELECT n.request_id, n.id, w.path || CASE w.type WHEN 'ARRAY' THEN '[]' ELSE '.' || n.key END, n.type
+  FROM walked w JOIN nodes n ON n.request_id = w.request_id AND n.parent = w.id
+),
+fields AS (
+  SELECT DISTINCT request_id, path, CASE WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(type)
+    WHEN type = 'VARCHAR' THEN 'string' ELSE 'number' END AS type FROM walked
+  UNION ALL SELECT request_id, '$', 'invalid' FROM answers WHERE NOT valid
+),
+spans AS (
+  SELECT outcome, path, type, count(*) AS answers, min(run_id) AS first_run, max(run_id) AS last_run
+  FROM fields JOIN answers USING (request_id) GROUP BY ALL
+)
+SELECT *, (SELECT count(*) FROM answers a WHERE a.outcome = s.outcome AND a.run_id < s.first_run) AS earlier_answers,
+  (SELECT count(*) FROM answers a WHERE a.outcome = s.outcome AND a.run_id > s.last_run) AS later_answers
+FROM spans s
+"""

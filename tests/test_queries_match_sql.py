@@ -32,7 +32,7 @@ REPORTS = [
     "weekday_profile", "distributor_year_rollup", "revenue_quantiles", "revenue_date_gaps",
     "movie_run_summary", "daily_revenue_anomalies", "decay_rate_per_movie", "corrected_movie_revenue",
     "distributor_leaderboard", "distributor_history", "films_sharing_a_title",
-    "feed_to_gold_reconciliation", "weekly_chart",
+    "feed_to_gold_reconciliation", "weekly_chart", "answer_fields_over_time",
 ]
 
 
