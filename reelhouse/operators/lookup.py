@@ -10,6 +10,7 @@ read it back, because evaluating the plan twice would repeat the requests.
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
 import urllib.error
@@ -98,7 +99,7 @@ def http_fetch(
     """A fetch that GETs ``base_url`` with the API key (read from the executor's
     environment, never stored in rows), the raw title as ``t`` and ``type=movie``.
 
-    No retry: a timeout or connection failure is recorded as an answer without status,
+    No retry: a timeout, a failed connection or a response cut short is recorded as an answer without status,
     which stops the worker.
     """
 
@@ -110,8 +111,11 @@ def http_fetch(
             with urllib.request.urlopen(f"{base_url}?{query}", timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-        except (urllib.error.URLError, TimeoutError, OSError):
+            try:
+                return err.code, err.read().decode("utf-8", "replace")
+            except (http.client.HTTPException, OSError):
+                return err.code, None
+        except (http.client.HTTPException, OSError):
             return None, None
 
     return fetch

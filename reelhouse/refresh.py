@@ -99,11 +99,13 @@ def load_landing(wh: Warehouse, root: str, multi_line: bool = False) -> None:
     wh.mark_stage(batch, "load")
 
 
-def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int) -> None:
+def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int, details=None) -> None:
     """Ask about pending titles, write every answer once, then store hits from that copy."""
     pending = bronze.pending_titles(
         wh.read_or_empty("bronze_revenue"), wh.read_or_empty("bronze_metadata")
     ).select("title")
+    if details is not None:
+        pending = details(pending)
     asked = wh.read("lookup_log")
     first_id = 1 if asked is None else asked.agg(F.max("request_id")).first()[0] + 1
     answers = lookup.with_run(lookup.lookup_titles(pending, fetch, workers), run_id, first_id, workers)
@@ -116,11 +118,12 @@ def _lookup_live(wh: Warehouse, batch: str, fetch, workers: int, run_id: int) ->
 
 def refresh_landing(
     wh: Warehouse, root: str, fetch, loaded_at, workers: int = 4, run_id: int | None = None,
-    stop_after: str | None = None, multi_line: bool = False,
+    stop_after: str | None = None, multi_line: bool = False, details=None,
 ) -> list[str]:
     """One refresh from the CSV landing area under ``root``, asking the metadata service
     about pending titles through ``fetch``; then silver and gold. With ``multi_line``,
-    quoted fields may hold line breaks."""
+    quoted fields may hold line breaks. ``details`` takes the DataFrame of pending titles and
+    adds columns for ``fetch`` to read, such as a known movie id."""
     batch = next_batch_id(wh)
     run = run_id if run_id is not None else int(batch)
     ran = []
@@ -129,7 +132,7 @@ def refresh_landing(
         if stage == "load":
             _load_landing(wh, b, root, multi_line)
         elif stage == "lookup":
-            _lookup_live(wh, b, fetch, workers, run)
+            _lookup_live(wh, b, fetch, workers, run, details)
         elif stage == "silver":
             _silver(wh, b, loaded_at)
         else:
