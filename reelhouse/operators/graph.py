@@ -3,8 +3,9 @@
 A large-star step links each node's larger neighbours to the smallest node it knows, a
 small-star step its smaller ones. Both keep components whole and shorten paths, so even a
 long chain ends as a star around its smallest node after a number of rounds that grows
-with the logarithm of its length. Every step is a grouped minimum and an edge join, so a
-large component never has to fit in one task; each round's edges are checkpointed, so a
+with the logarithm of its length. Every step is a grouped minimum and an edge join; the few
+nodes with the most edges are joined by broadcast, so neither a large component nor a node
+that all others point to has to fit in one task. Each round's edges are checkpointed, so a
 lost executor repeats one round only. Rounds go on until no edge changes.
 """
 
@@ -16,22 +17,38 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+#: At most so many nodes are joined by broadcast, each with over BUSY_EDGES edges.
+BUSY_NODES = 10_000
+BUSY_EDGES = 1_000
+
+
+def _with_least(edges: DataFrame, rows: int) -> DataFrame:
+    """``edges``, at most ``rows`` of them, with the smallest dst of each src as ``least``.
+
+    A node is busy when it has over BUSY_EDGES edges and over 1 / BUSY_NODES of all. Its edges
+    stay where they are, and all other nodes' edges are shuffled to their minimum.
+    """
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("edges"))
+    busy = least.filter(F.col("edges") > max(BUSY_EDGES, rows // BUSY_NODES))
+    return edges.join(F.broadcast(busy.select("src", "least")), "src").unionByName(
+        edges.join(F.broadcast(busy.select("src")), "src", "left_anti").join(least.select("src", "least"), "src")
+    )
+
+
+def _large_star(edges: DataFrame, rows: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.min("dst").alias("least"))
     return (
-        both.filter("dst > src")
-        .join(least, "src")
+        _with_least(both, 2 * rows)
+        .filter("dst > src")
         .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, rows: int) -> DataFrame:
     """``edges`` lead from the larger node to the smaller one."""
-    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
     return (
-        edges.join(least, "src")
+        _with_least(edges, rows)
         .select(F.explode(F.array(
             F.struct(F.col("src").alias("src"), F.col("least").alias("dst")),
             F.struct(F.col("dst").alias("src"), F.col("least").alias("dst")),
@@ -64,7 +81,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return current.select(F.col("src").alias("node"), F.col("dst").alias("root")).unionByName(
                 current.select(F.col("dst").alias("node"), F.col("dst").alias("root")).distinct()
             )
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current, state[0]), state[0]).checkpoint()
 
 
 def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
