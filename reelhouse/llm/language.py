@@ -14,13 +14,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bytescan import text_blocks
 
 BUCKETS = 1 << 16
-#: Labelled texts that the classifier is fitted on, shared out evenly among the languages.
+#: Different labelled texts that the classifier is fitted on at most, shared out evenly among the languages.
 SAMPLE_TEXTS = 4000
 PASSES = 3
 #: Follow-the-regularised-leader: step size, its offset, and the two penalties.
@@ -137,15 +137,18 @@ def fit_language_model(docs: DataFrame, trainable: Column, text_col: str = "text
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["bucket", "texts"])
 
-    # At most one row per language and one per bucket come to the driver.
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # At most one row per language and one per bucket come to the driver. The copies of a text
+    # share its draw, so they can't push other texts out of the sample.
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(3)))
+    copies = rows.groupBy("lang", "draw").agg(F.count("*").alias("copies"))
+    sizes = {r["lang"]: r for r in copies.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)
     counted = rows.select("text").mapInArrow(frequencies, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow().to_pandas()
     texts = np.zeros(BUCKETS)
     texts[counted["bucket"]] = counted["texts"]
-    idf = np.log((1 + sum(sizes.values())) / (1 + texts)) + 1
+    idf = np.log((1 + sum(r["rows"] for r in sizes.values())) / (1 + texts)) + 1
 
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,14 +164,22 @@ def fit_language_model(docs: DataFrame, trainable: Column, text_col: str = "text
                     names=["lang", "draw", "at", "values"],
                 )
 
-    quota = SAMPLE_TEXTS / len(languages)
-    share = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, quota / sizes[lang]))]), F.col("lang"))
-    drawn = rows.withColumn("draw", F.xxhash64("text", F.lit(3))).filter(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
+    # Twice a language's quota is drawn by hash, and the lowest draws of these fill it.
+    quota = max(1, SAMPLE_TEXTS // len(languages))
+    share = F.element_at(
+        F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, (2 * quota + 20) / sizes[lang]["texts"]))]), F.col("lang")
+    )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "draw"))
     sample = (
-        drawn.limit(2 * SAMPLE_TEXTS)
+        rows.filter(F.pmod("draw", F.lit(1 << 40)) < share * (1 << 40))
+        .dropDuplicates(["lang", "draw"])
         .mapInArrow(weighted, "lang string, draw long, at array<int>, values array<float>")
+        .withColumn("order", F.pmod("draw", F.lit(1 << 40)))
+        .withColumn("place", place)
+        .filter(F.col("place") <= quota)
+        .drop("place", "order")
         .toArrow().to_pandas()
-        .sort_values("draw", kind="stable")
+        .sort_values(["draw", "lang"], kind="stable")
     )
     pairs = [(np.asarray(a), np.asarray(v, dtype=np.float64)) for a, v in zip(sample["at"], sample["values"])]
     classes = np.searchsorted(languages, sample["lang"].to_numpy(dtype=object)) if len(sample) else np.zeros(0, dtype=int)
@@ -206,7 +217,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language the model tells with probability ``least`` or more."""
+    """The rows of ``docs``, unchanged, whose language the model tells with probability ``least`` or more.
+
+    A model without languages, as learned from documents without labels, can tell nothing about
+    any text; then all rows stay. Otherwise null texts and texts without a letter go.
+    """
+    if not model.languages:
+        return docs
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

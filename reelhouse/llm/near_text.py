@@ -9,8 +9,9 @@
    two blocks. A unit returns a spanning forest of its links, never the pairs.
 4. The forests are joined into components (union-find as star contraction).
 
-With similarity 0.75 a pair misses all bands with a probability under 0.0002; links inside
-a group are complete, because all its pairs are compared.
+With similarity 0.75 a pair misses all bands with a probability of about 0.0002, and of up to
+0.0015 for texts with only a few shingles; links inside a group are complete, because all its
+pairs are compared.
 """
 
 from __future__ import annotations
@@ -122,8 +123,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     component_id is the smallest id reachable over links of at least 0.75 Jaccard similarity,
     the row's own id included; kept marks the rows that carry it. Rows with a null or blank
-    text have no shingles and link with nothing; rows that repeat an id share its smallest
-    component. A null id is never a component's id while the group has another. Other
+    text have no shingles and link with nothing; of rows that repeat an id, each follows its own
+    text. A null id is never a component's id while the group has another. Other
     columns of ``docs`` are ignored. An empty table gives an empty result.
     """
     source = docs.select(
