@@ -46,6 +46,26 @@ def movie_entries(log: DataFrame, schedule: list[tuple]) -> DataFrame:
     ).filter("movie_run is not null")
 
 
+def version_runs(files: DataFrame, schedule: list[tuple]) -> DataFrame:
+    """(file_id, silver_run, gold_run): the first runs whose silver and gold stages have the
+    records of each file version; versions that no silver stage gets to are left out.
+
+    The schedule is searched once per version, never per record.
+    """
+
+    def first_run(stage: int) -> Column:
+        """A run that starts after the version landed loads it, and the next run that gets to
+        ``stage`` takes it from there."""
+        runs = _runs(schedule, stage)
+        taken = [(min((r for r in runs if r >= run), default=None), at) for run, at, _ in schedule]
+        starts = F.array(*[F.struct(F.lit(run).cast("long").alias("run"), F.lit(at).alias("at")) for run, at in taken])
+        return F.array_min(F.transform(F.filter(starts, lambda s: s["at"] > F.col("modified_at")), lambda s: s["run"]))
+
+    return files.select("file_id", first_run(SILVER).alias("silver_run"), first_run(GOLD).alias("gold_run")).filter(
+        "silver_run is not null"
+    )
+
+
 def revenue_added_per_refresh(files: DataFrame, records: DataFrame, log: DataFrame, runs: DataFrame) -> DataFrame:
     """(run_id, imdb_id, new_facts, new_revenue, no_id_revenue, waited_revenue, total_after): what
     each run added to each movie's facts.
@@ -56,23 +76,19 @@ def revenue_added_per_refresh(files: DataFrame, records: DataFrame, log: DataFra
     """
     schedule = [tuple(r) for r in runs.orderBy("run_id").select("run_id", "started_at", "stopped_after").collect()]
     silver_runs, gold_runs = _runs(schedule, SILVER), _runs(schedule, GOLD)
-    starts = F.array(*[F.struct(F.lit(run).cast("long").alias("run"), F.lit(at).alias("at")) for run, at, _ in schedule])
-    loaded_in = F.array_min(F.transform(F.filter(starts, lambda s: s["at"] > F.col("modified_at")), lambda s: s["run"]))
     usable = bronze.accepted_with_versions(files, records).filter("date is not null and title is not null and revenue is not null")
-    rows = usable.select(
-        "id", title_key(F.col("title")).alias("title_jk"), "revenue", _next(loaded_in, silver_runs).alias("silver_run")
-    ).filter("silver_run is not null")
+    rows = usable.select("file_id", "id", title_key(F.col("title")).alias("title_jk"), "revenue").join(
+        version_runs(files, schedule), "file_id"
+    )
     movies = movie_entries(log, schedule)
     amount = F.col("revenue").cast("decimal(38,0)")
 
     # Records with an id: silver takes the id once, and so do the facts.
-    taken = rows.filter("id is not null")
-    first = taken.groupBy("id").agg(F.min("silver_run").alias("silver_run"))
-    pairs = taken.join(first, ["id", "silver_run"]).join(movies, "title_jk").withColumn(
-        "run_id", F.greatest(_next(F.col("silver_run"), gold_runs), "movie_run")
-    )
-    entered = pairs.groupBy("id").agg(F.min("run_id").alias("run_id"))
-    with_id = pairs.join(entered, ["id", "run_id"]).groupBy("run_id", "imdb_id").agg(
+    same_id = Window.partitionBy("id")
+    taken = rows.filter("id is not null and gold_run is not null").withColumn("first", F.min("silver_run").over(same_id))
+    pairs = taken.filter("silver_run = first").join(movies, "title_jk").withColumn("run_id", F.greatest("gold_run", "movie_run"))
+    entered = pairs.withColumn("entered", F.min("run_id").over(same_id)).filter("run_id = entered")
+    with_id = entered.groupBy("run_id", "imdb_id").agg(
         F.sum("facts_each").alias("facts"), F.sum(amount * F.col("facts_each")).alias("revenue"),
         F.sum(F.when(F.col("silver_run") < F.col("run_id"), amount * F.col("facts_each")).otherwise(0)).alias("waited"),
     )

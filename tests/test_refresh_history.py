@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse import refresh
-from reelhouse.plans.refresh_history import revenue_added_per_refresh
+from reelhouse import refresh, schemas
+from reelhouse.plans.refresh_history import revenue_added_per_refresh, version_runs
 from reelhouse.sources import feed
 from reelhouse.warehouse import Warehouse
 
@@ -49,3 +50,30 @@ def test_same_as_running_the_schedule(spark, folder, request):
     got = [tuple(r) for r in revenue_added_per_refresh(files, records, log, runs).collect()]
     assert len(expected) > 20
     assert sorted(got) == sorted(expected)
+
+
+def test_schedule_is_searched_per_file_version(spark):
+    """Each version's first silver and gold run, on a schedule made up for the test."""
+    at = [datetime(2024, 1, day, tzinfo=timezone.utc) for day in (1, 8, 15, 22)]
+    schedule = [(1, at[0], None), (2, at[1], "load"), (3, at[2], "silver"), (4, at[3], None), (5, at[3] + timedelta(7), "silver")]
+    landed = [(1, at[0] - timedelta(1)), (2, at[0]), (3, at[2]), (4, at[3]), (5, at[3] + timedelta(7))]
+    files = spark.createDataFrame(landed, "file_id long, modified_at timestamp")
+    found = version_runs(files, schedule).orderBy("file_id").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 1), (2, 3, 4), (3, 4, 4), (4, 5, None)]
+
+
+def test_revenue_waits_for_a_gold_stage(spark):
+    """Revenue that only a run without gold has taken is in no facts yet. All rows are made up
+    for the test."""
+    at = [datetime(2024, 1, day, tzinfo=timezone.utc) for day in (1, 8)]
+    runs = spark.createDataFrame([(1, at[0], None), (2, at[1], "silver")], schemas.REFRESH_RUNS)
+    files = spark.createDataFrame(
+        [(k, f"f{k}.csv", at[k - 1] - timedelta(1), 1) for k in (1, 2)], "file_id long, path string, modified_at timestamp, size_bytes long"
+    )
+    records = spark.createDataFrame(
+        [(k, f"r{k}", "2024-01-01", "A Film", "5", "1", "D") for k in (1, 2)], schemas.REVENUE_RECORDS
+    )
+    body = '{"Title": "A Film", "Response": "True", "imdbID": "tt1"}'
+    log = spark.createDataFrame([(1, 1, 1, 1, "A Film", at[0], 200, body)], "request_id long, run_id long, worker int, seq int, title string, requested_at timestamp, status int, body string")
+    got = revenue_added_per_refresh(files, records, log, runs).select("run_id", "imdb_id", "new_facts", "new_revenue").collect()
+    assert [tuple(r) for r in got] == [(1, "tt1", 1, 5)]
