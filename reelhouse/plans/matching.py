@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 from ..functions.text import title_key
 from ..operators.ordering import number_rows
 from ..session import checkpoint_root
-from .titles import MAX_EDITS, fuzzy_norm, index_keys, probe_keys
+from .titles import MAX_EDITS, fuzzy_norm, index_keys, probe_keys, sharing_a_key, with_keys
 
 FEATURES = ["norm_distance", "length_gap", "digits_differ", "starts_differ"]
 
 
 def _candidates(titles: DataFrame, movies: DataFrame) -> DataFrame:
     """(title, key, norm, imdb_id, movie_key, movie_norm) pairs within two edits."""
-    index = movies.select("imdb_id", "movie_key", "movie_norm", F.inline(index_keys(F.col("movie_norm"))))
-    probe = titles.select("title", "key", "norm", F.inline(probe_keys(F.col("norm"), shortest=1)))
-    pairs = index.join(probe, ["len", "pair", "pieces"]).drop("len", "pair", "pieces").distinct()
-    return pairs.filter(F.levenshtein("norm", "movie_norm", MAX_EDITS) >= 0)
+    index = with_keys(movies.select("imdb_id", "movie_key", "movie_norm"), index_keys(F.col("movie_norm")))
+    probe = with_keys(titles.select("title", "key", "norm"), probe_keys(F.col("norm"), shortest=1))
+    return sharing_a_key(index, probe).filter(F.levenshtein("norm", "movie_norm", MAX_EDITS) >= 0).distinct()
 
 
 def _features(pairs: DataFrame) -> DataFrame:

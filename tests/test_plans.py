@@ -51,3 +51,11 @@ def test_common_beginnings_give_few_candidates(spark):
     index = words.select(F.col("norm").alias("a"), F.inline(titles.index_keys(F.col("norm"))))
     probe = words.select(F.col("norm").alias("b"), F.inline(titles.probe_keys(F.col("norm"))))
     assert index.join(probe, ["len", "pair", "pieces"]).filter("a < b").count() < 2000 * 2000 / 50
+
+
+def test_title_keys_are_not_broadcast(spark):
+    """A few titles give many keys, which must not pass through the driver."""
+    norms = spark.range(300).select(F.concat(F.lit("a title "), F.md5(F.col("id").cast("string"))).alias("norm"))
+    pairs = titles.close_norms(norms.unionByName(norms.select(F.concat("norm", F.lit("x")).alias("norm"))))
+    assert pairs.count() == 300
+    assert "Broadcast" not in physical(pairs)
