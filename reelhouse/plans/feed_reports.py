@@ -16,6 +16,8 @@ from ..functions.text import title_key
 from . import bronze
 
 LATE_AFTER_DAYS = 7
+# How many records a task counts in memory, about half a kilobyte each.
+RECORDS_PER_TASK = 500_000
 
 
 def new_files_to_load(files: DataFrame, ledger: DataFrame, cutoff) -> DataFrame:
@@ -47,6 +49,19 @@ def is_late(date_col: str = "date", landed_col: str = "modified_at") -> F.Column
     return F.datediff(utc_date(F.col(landed_col)), F.col(date_col)) > LATE_AFTER_DAYS
 
 
+def counted_lines(records: DataFrame) -> DataFrame:
+    """Each different record once (NULLs equal), with its number of ``copies``.
+
+    Nearly all records differ, so counting them where they are read would only hold every
+    record of a large file in memory; they are brought together first. The number of
+    partitions grows with the records, so a task's share doesn't.
+    """
+    columns = records.columns
+    usual = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, records.count() // RECORDS_PER_TASK)
+    return records.repartition(parts, *columns).groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
 def feed_quality_by_file(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file version (header-only files included with zeros): records, accepted and
     rejected records, missing ids, exactly repeated lines and late records."""
@@ -101,11 +116,7 @@ def duplicate_feed_rows(records: DataFrame) -> DataFrame:
     """Records repeated exactly within a file version (raw text, NULLs equal), with their
     number of copies."""
     cols = schemas.REVENUE_RECORDS.fieldNames()
-    return (
-        records.groupBy(*cols)
-        .agg(F.count("*").alias("copies"))
-        .filter(F.col("copies") >= 2)
-    )
+    return counted_lines(records.select(*cols)).filter(F.col("copies") >= 2)
 
 
 def late_records(files: DataFrame, records: DataFrame) -> DataFrame:
