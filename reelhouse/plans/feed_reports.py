@@ -66,7 +66,7 @@ def feed_quality_by_file(files: DataFrame, records: DataFrame) -> DataFrame:
     """Per file version (header-only files included with zeros): records, accepted and
     rejected records, missing ids, exactly repeated lines and late records."""
     # Equal lines are counted first and typed once; their count is their weight.
-    typed = bronze.typed_records(files, records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
+    typed = bronze.typed_records(files, counted_lines(records))
 
     def copies(condition: F.Column) -> F.Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
