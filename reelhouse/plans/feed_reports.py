@@ -7,7 +7,7 @@ shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -99,8 +99,15 @@ def feed_quality_by_file(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def conflicting_revenue_ids(files: DataFrame, records: DataFrame) -> DataFrame:
     """Record ids that arrive with at least two different value tuples (later corrections
-    the insert-only load ignores), with their spread of revenue."""
-    rows = bronze.accepted_with_versions(files, records).filter(F.col("id").isNotNull())
+    the insert-only load ignores), with their spread of revenue.
+
+    Few ids come more than once, and only their records are compared.
+    """
+    rows = bronze.accepted_with_versions(files, records).filter(F.col("id").isNotNull()).select(
+        "id", "date", "title", "revenue", "theaters", "distributor", "file_id"
+    )
+    times = F.count("*").over(Window.partitionBy("id"))
+    rows = rows.withColumn("times", times).filter("times > 1")
     values = F.struct("date", "title", "revenue", "theaters", "distributor")
     per_id = rows.groupBy("id").agg(
         F.count_distinct(values).alias("versions"),
