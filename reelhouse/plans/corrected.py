@@ -25,7 +25,8 @@ def corrected_movie_revenue(accepted: DataFrame, movies: DataFrame) -> DataFrame
     rows = accepted.filter(
         F.col("date").isNotNull() & F.col("title").isNotNull() & F.col("revenue").isNotNull()
     ).select("id", "date", "title", "revenue", "file_id", "modified_at")
-    latest = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
+    # Most ids come once: their rows are sorted after the shuffle, not before it as well.
+    latest = rows.filter(F.col("id").isNotNull()).repartition("id").groupBy("id").agg(
         F.max_by(F.struct("date", "title", "revenue"), F.struct("modified_at", "file_id", "revenue")).alias("r")
     ).select("id", "r.date", "r.title", "r.revenue")
     kept = latest.unionByName(rows.filter(F.col("id").isNull()).select("id", "date", "title", "revenue"))
@@ -53,7 +54,7 @@ def feed_to_gold_reconciliation(accepted: DataFrame, revenue: DataFrame, movies:
     newest = F.struct(
         (-F.unix_micros("modified_at")).alias("age"), (-F.col("file_id")).alias("file"), (-F.col("revenue")).alias("less"), "title_jk"
     )
-    latest = usable.filter("id is not null").groupBy("id").agg(F.min(newest).alias("v"))
+    latest = usable.filter("id is not null").repartition("id").groupBy("id").agg(F.min(newest).alias("v"))
     counted = latest.select("v.title_jk", (-F.col("v.less")).alias("revenue")).unionByName(
         usable.filter("id is null").select("title_jk", "revenue")
     )

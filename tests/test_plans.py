@@ -127,3 +127,34 @@ def test_equal_lines_meet_before_they_are_counted(spark, small, monkeypatch):
 def test_only_repeated_ids_are_compared(spark, small):
     plan = physical(jobs.conflicting_revenue_ids(spark, small))
     assert "Expand" in plan and "Expand" not in plan[plan.index("Window"):]
+
+
+def test_title_keys_are_not_broadcast(spark):
+    """A few titles give many keys, which must not pass through the driver."""
+    norms = spark.range(300).select(F.concat(F.lit("a title "), F.md5(F.col("id").cast("string"))).alias("norm"))
+    pairs = titles.close_norms(norms.unionByName(norms.select(F.concat("norm", F.lit("x")).alias("norm"))))
+    assert pairs.count() == 300
+    assert "Broadcast" not in physical(pairs)
+
+
+def before_shuffle(df, exchange: str = "Exchange") -> str:
+    """The steps that run before the plan's first shuffle of that kind."""
+    plan = physical(df)
+    return plan[plan.rindex(exchange):]
+
+
+def test_equal_lines_meet_before_they_are_counted(spark, small, monkeypatch):
+    monkeypatch.setattr(feed_reports, "RECORDS_PER_TASK", 100)
+    counted = feed_reports.counted_lines(feed.revenue_records(spark, small))
+    assert "Aggregate" not in before_shuffle(counted)
+    assert f", {feed.revenue_records(spark, small).count() // 100})" in before_shuffle(counted)
+
+
+def test_only_repeated_ids_are_compared(spark, small):
+    plan = physical(jobs.conflicting_revenue_ids(spark, small))
+    assert "Expand" in plan and "Expand" not in plan[plan.index("Window"):]
+
+
+def test_versions_of_an_id_are_sorted_once(spark, small):
+    plan = physical(jobs.corrected_movie_revenue(spark, small))
+    assert "max_by" in plan and "max_by" not in plan[plan.index("Exchange hashpartitioning(id"):]
