@@ -50,12 +50,20 @@ def sample_feed_records(bronze_revenue: DataFrame, fraction: float = 0.01, seed:
     """Each row kept independently with probability ``fraction``; the same seed and input
     files give the same rows, on any number of cores.
 
-    Each row draws by a hash of its values, and repeated rows by their number as well.
+    Each row draws by a hash of its values, and repeated rows by their number as well. Rows that
+    would be drawn under no number that occurs are left out before copies are counted.
     """
     columns = bronze_revenue.columns
-    counted = bronze_revenue.groupBy(*columns).agg(F.count("*").alias("__copies"))
-    drawn = F.filter(
-        F.sequence(F.lit(1), F.col("__copies")),
-        lambda copy: F.pmod(F.xxhash64(F.lit(seed), *columns, copy), F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30))),
-    )
+
+    def is_drawn(copy: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *columns, copy), F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))
+
+    # A row has at most as many copies as its hash, and hashes are far smaller than rows.
+    repeats = bronze_revenue.groupBy(F.xxhash64(*columns).alias("row_hash")).agg(F.count("*").alias("copies"))
+    most = repeats.agg(F.max("copies")).first()[0] or 0
+    rows = bronze_revenue
+    if 0 < most * fraction < 0.5:  # With more copies, hardly any row could be left out.
+        rows = rows.filter(F.exists(F.array(*[F.lit(k).cast("long") for k in range(1, most + 1)]), is_drawn))
+    counted = rows.groupBy(*columns).agg(F.count("*").alias("__copies"))
+    drawn = F.filter(F.sequence(F.lit(1), F.col("__copies")), is_drawn)
     return counted.withColumn("__copy", F.explode(drawn)).select(*columns)

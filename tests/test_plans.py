@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
-from reelhouse.plans import feed_reports, titles
+from reelhouse.plans import approx, feed_reports, titles
 from reelhouse.sources import feed
 
 NO_PAIRS = ["CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -61,82 +61,6 @@ def test_title_keys_are_not_broadcast(spark):
     assert "Broadcast" not in physical(pairs)
 
 
-def test_title_keys_are_not_broadcast(spark):
-    """A few titles give many keys, which must not pass through the driver."""
-    norms = spark.range(300).select(F.concat(F.lit("a title "), F.md5(F.col("id").cast("string"))).alias("norm"))
-    pairs = titles.close_norms(norms.unionByName(norms.select(F.concat("norm", F.lit("x")).alias("norm"))))
-    assert pairs.count() == 300
-    assert "Broadcast" not in physical(pairs)
-
-
-def before_shuffle(df, exchange: str = "Exchange") -> str:
-    """The steps that run before the plan's first shuffle of that kind."""
-    plan = physical(df)
-    return plan[plan.rindex(exchange):]
-
-
-def test_equal_lines_meet_before_they_are_counted(spark, small, monkeypatch):
-    monkeypatch.setattr(feed_reports, "RECORDS_PER_TASK", 100)
-    counted = feed_reports.counted_lines(feed.revenue_records(spark, small))
-    assert "Aggregate" not in before_shuffle(counted)
-    assert f", {feed.revenue_records(spark, small).count() // 100})" in before_shuffle(counted)
-
-
-def test_title_keys_are_not_broadcast(spark):
-    """A few titles give many keys, which must not pass through the driver."""
-    norms = spark.range(300).select(F.concat(F.lit("a title "), F.md5(F.col("id").cast("string"))).alias("norm"))
-    pairs = titles.close_norms(norms.unionByName(norms.select(F.concat("norm", F.lit("x")).alias("norm"))))
-    assert pairs.count() == 300
-    assert "Broadcast" not in physical(pairs)
-
-
-def before_shuffle(df, exchange: str = "Exchange") -> str:
-    """The steps that run before the plan's first shuffle of that kind."""
-    plan = physical(df)
-    return plan[plan.rindex(exchange):]
-
-
-def test_equal_lines_meet_before_they_are_counted(spark, small, monkeypatch):
-    monkeypatch.setattr(feed_reports, "RECORDS_PER_TASK", 100)
-    counted = feed_reports.counted_lines(feed.revenue_records(spark, small))
-    assert "Aggregate" not in before_shuffle(counted)
-    assert f", {feed.revenue_records(spark, small).count() // 100})" in before_shuffle(counted)
-
-
-def test_title_keys_are_not_broadcast(spark):
-    """A few titles give many keys, which must not pass through the driver."""
-    norms = spark.range(300).select(F.concat(F.lit("a title "), F.md5(F.col("id").cast("string"))).alias("norm"))
-    pairs = titles.close_norms(norms.unionByName(norms.select(F.concat("norm", F.lit("x")).alias("norm"))))
-    assert pairs.count() == 300
-    assert "Broadcast" not in physical(pairs)
-
-
-def before_shuffle(df, exchange: str = "Exchange") -> str:
-    """The steps that run before the plan's first shuffle of that kind."""
-    plan = physical(df)
-    return plan[plan.rindex(exchange):]
-
-
-def test_equal_lines_meet_before_they_are_counted(spark, small, monkeypatch):
-    monkeypatch.setattr(feed_reports, "RECORDS_PER_TASK", 100)
-    counted = feed_reports.counted_lines(feed.revenue_records(spark, small))
-    assert "Aggregate" not in before_shuffle(counted)
-    assert f", {feed.revenue_records(spark, small).count() // 100})" in before_shuffle(counted)
-
-
-def test_only_repeated_ids_are_compared(spark, small):
-    plan = physical(jobs.conflicting_revenue_ids(spark, small))
-    assert "Expand" in plan and "Expand" not in plan[plan.index("Window"):]
-
-
-def test_title_keys_are_not_broadcast(spark):
-    """A few titles give many keys, which must not pass through the driver."""
-    norms = spark.range(300).select(F.concat(F.lit("a title "), F.md5(F.col("id").cast("string"))).alias("norm"))
-    pairs = titles.close_norms(norms.unionByName(norms.select(F.concat("norm", F.lit("x")).alias("norm"))))
-    assert pairs.count() == 300
-    assert "Broadcast" not in physical(pairs)
-
-
 def before_shuffle(df, exchange: str = "Exchange") -> str:
     """The steps that run before the plan's first shuffle of that kind."""
     plan = physical(df)
@@ -158,3 +82,14 @@ def test_only_repeated_ids_are_compared(spark, small):
 def test_versions_of_an_id_are_sorted_once(spark, small):
     plan = physical(jobs.corrected_movie_revenue(spark, small))
     assert "max_by" in plan and "max_by" not in plan[plan.index("Exchange hashpartitioning(id"):]
+
+
+def test_sampling_counts_copies_of_few_rows(spark):
+    """Made-up rows, every tenth of them twice; the sample is what each copy's own draw says."""
+    once = spark.range(20_000).select(F.concat(F.lit("r"), F.col("id")).alias("id"), (F.col("id") * 7).alias("revenue"))
+    rows = once.unionByName(once.filter("revenue % 70 = 0")).localCheckpoint()
+    sample = approx.sample_feed_records(rows, 0.01, 5)
+    hit = "pmod(xxhash64(5, id, revenue, {}L), 1073741824) < 10737418"
+    expected = once.filter(hit.format(1)).unionByName(once.filter("revenue % 70 = 0").filter(hit.format(2)))
+    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, expected.collect()))
+    assert "exists(" in before_shuffle(sample)
