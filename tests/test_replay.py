@@ -51,3 +51,7 @@ def check_schedule(spark, folder, resume: bool) -> None:
 
 def test_replay_writes_every_table_once(spark, odd):
     check_schedule(spark, odd, resume=False)
+
+
+def test_resumed_replay_writes_every_table_once(spark, odd):
+    check_schedule(spark, odd, resume=True)
