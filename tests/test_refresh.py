@@ -54,6 +54,19 @@ def test_second_refresh_only_repeats_null_keys(spark, odd):
     assert keys.distinct().count() == keys.count()
 
 
+def test_reports_build_only_the_layers_they_read(spark, small, monkeypatch):
+    monkeypatch.setattr(jobs, "_BUILT", {})
+    jobs.films_sharing_a_title(spark, small)
+    (root,) = jobs._BUILT.values()
+    wh = Warehouse(spark, root)
+    assert wh.stage_done("000001", "silver") and not wh.stage_done("000001", "gold")
+    assert jobs.star(spark, small, "silver").fact_daily_revenue is None
+    # A report on gold goes on from there, without loading anything twice.
+    counts = {name: df.count() for name, df in jobs.star(spark, small).tables().items()}
+    assert list(jobs._BUILT.values()) == [root] and Warehouse(spark, root).batches() == ["000001"]
+    assert counts == one_pass_counts(spark, small)
+
+
 class FailingWarehouse(Warehouse):
     """Fails once, after writing part of the silver stage (made-up failure for the test)."""
 
