@@ -96,7 +96,7 @@ def document_term_shards(docs: DataFrame, document: Column, text: Column) -> Dat
     rows = docs.select(document.alias("document"), text.alias("text"))
     kept = rows.schema["document"].dataType.simpleString()
     numbers = ", ".join(f"{name} binary" for name in ("flags", "row_ends", "columns", "counts"))
-    local = saved(rows.mapInArrow(_shards, f"shard long, documents array<{kept}>, {numbers}, words array<string>"), "term-shards")
+    local = saved(rows.mapInArrow(_shards, f"shard long, documents array<{kept}>, {numbers}, words array<string>"), "term-shards", "zstd")
     # A word's number is the first of its places, which are numbered through all shards.
     place = F.shiftleft("shard", COLUMN_BITS).bitwiseOR(F.col("column"))
     used = local.select("shard", F.posexplode("words").alias("column", "word")).select("word", place.alias("place"))
