@@ -55,3 +55,17 @@ def test_replay_writes_every_table_once(spark, odd):
 
 def test_resumed_replay_writes_every_table_once(spark, odd):
     check_schedule(spark, odd, resume=True)
+
+
+def test_replay_publishes_the_views_of_the_last_complete_run(spark, odd, monkeypatch):
+    # That the last of these runs stopped after silver is made up for the test.
+    runs = feed.refresh_runs(spark, odd).filter("run_id in (1, 20, 40)").withColumn(
+        "stopped_after", F.when(F.col("run_id") == 40, "silver")
+    )
+    publish, published = refresh.publish_views, []
+    monkeypatch.setattr(refresh, "publish_views", lambda wh: (published.append(wh.batches()), publish(wh)))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    refresh.refresh_per_run(spark, wh, *inputs(spark, odd), runs)
+    assert published == [["000001", "000020"]]
+    facts = wh.read("fact_daily_revenue").agg(F.sum("revenue")).first()[0]
+    assert spark.table("movie_ranking").agg(F.sum("total_revenue")).first()[0] == facts
