@@ -25,3 +25,25 @@ def test_components_around_busy_nodes(spark):
     found = {r.node: r.root for r in graph.component_roots(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
     members = {n for edge in first + second + chain for n in edge}
     assert found == {n: 5 for n in members} | {7: 7, 8: 7}
+
+
+def test_a_small_graph_takes_few_tasks(spark):
+    """Each task of a shuffle leaves files behind, so few edges must not be dealt to all partitions."""
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    edges = spark.range(0, 6, 1, 6).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    sc = spark.sparkContext
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        sc.setJobGroup("small-graph", "components of a short chain")
+        roots = graph.component_roots(edges)
+        jobs = [sc.statusTracker().getJobInfo(job) for job in sc.statusTracker().getJobIdsForGroup("small-graph")]
+        stages = [sc.statusTracker().getStageInfo(stage) for stage in {s for job in jobs for s in job.stageIds}]
+        assert roots.filter("root <> 0").count() == 0
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tasks = [stage.numTasks for stage in stages if stage and stage.numCompletedTasks]
+    assert sum(tasks) < 45 * len(tasks)
